@@ -7,20 +7,37 @@ returns the written table read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.operators import changes as CH
+from changeflow.operators import project as PR
 from changeflow.operators import replicate as REP
+from changeflow.operators import replicate_all as RA
 from changeflow.plans.spec import TableSpec, collect_spec
-from changeflow.session import run_folder
+from changeflow.session import prepare, run_folder
 from changeflow.sources.tables import Landing
-from changeflow.sources.targets import TargetStore
+from changeflow.sources.targets import TargetStore, append_changelog, read_changelog, write_quarantine
 
 TU_HEAD = "/NRD/TU_HEAD"
 ORDER_HEADERS = "ZSD_ORD_HDR"
 MATERIAL = "ZMM_MATERIAL"
 EVENT_LOG = "/NRD/EVT_LOG"
 
+# Points in time used by the as-of, staleness and incremental jobs (UTC).
+SNAPSHOT_CUT = "2026-03-05 00:00:00"
+STALENESS_SNAPSHOT_AT = "2026-03-05 12:00:00"
+STALENESS_READ_AT = "2026-03-05 18:00:00"
+STALENESS_BOUND_MINUTES = 15
+INCREMENTAL_CUT = "2026-03-05 00:00:00"
+
+
+def utc(text: str) -> F.Column:
+    """A UTC timestamp literal, whatever the session time zone."""
+    return F.to_timestamp(F.lit(text + "Z"), "yyyy-MM-dd HH:mm:ssX")
+
 
 def table_spec(landing: Landing, table: str) -> TableSpec:
     return collect_spec(landing.fields, landing.dictionary, landing.settings, table)
@@ -28,7 +45,7 @@ def table_spec(landing: Landing, table: str) -> TableSpec:
 
 def replicate_one(spark: SparkSession, landing_dir: str, table: str, job: str) -> DataFrame:
     """Replicate ``table`` from the landing folder and return its live rows."""
-    landing = Landing(spark, landing_dir)
+    landing = Landing(prepare(spark), landing_dir)
     spec = table_spec(landing, table)
     run = run_folder(spark, job)
     store = TargetStore(spark, f"{run}/warehouse")
@@ -59,3 +76,101 @@ def append_event_log(spark: SparkSession, landing_dir: str) -> DataFrame:
 def clustered_write(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Current /NRD/TU_HEAD written range-partitioned and sorted by its keys."""
     return replicate_one(spark, landing_dir, TU_HEAD, "clustered_write")
+
+
+def _tu_head(spark: SparkSession, landing_dir: str) -> tuple[Landing, TableSpec]:
+    landing = Landing(prepare(spark), landing_dir)
+    return landing, table_spec(landing, TU_HEAD)
+
+
+def _accepted_changes(messages: DataFrame, spec: TableSpec) -> DataFrame:
+    return REP.change_rows(PR.table_changes(messages, spec), spec)
+
+
+def latest_per_key(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Last accepted change of every /NRD/TU_HEAD key, deletes included."""
+    landing, spec = _tu_head(spark, landing_dir)
+    latest = CH.latest_per_key(_accepted_changes(landing.messages, spec), spec.keys)
+    return latest.select(*spec.keys, "_batch", "_pos", "change_type")
+
+
+def key_change_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per /NRD/TU_HEAD key: changes, deletes, first and last batch, live."""
+    landing, spec = _tu_head(spark, landing_dir)
+    return CH.key_change_stats(_accepted_changes(landing.messages, spec), spec.keys)
+
+
+def snapshot_as_of(spark: SparkSession, landing_dir: str, cut_received: str = SNAPSHOT_CUT) -> DataFrame:
+    """/NRD/TU_HEAD as it stood before a point in the source's send order.
+
+    The cut is the first batch index landed at or after ``cut_received``;
+    every message sent before it counts, whenever it landed.
+    """
+    landing, spec = _tu_head(spark, landing_dir)
+    messages = landing.messages
+    cut = messages.where(F.col("received_at") >= utc(cut_received)).agg(F.min("batch_index").alias("_cut"))
+    before = (messages.crossJoin(F.broadcast(cut))
+              .where(F.col("batch_index") < F.col("_cut")).drop("_cut"))
+    return REP.current_table(before, spec)
+
+
+def changelog_append(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed, labelled /NRD/TU_HEAD changes appended by source batch, read back."""
+    landing, spec = _tu_head(spark, landing_dir)
+    run = run_folder(spark, "changelog_append")
+    typed = PR.table_changes(landing.messages, spec)
+    write_quarantine(REP.unique_rejects(typed, spec), f"{run}/quarantine")
+    changes = REP.change_rows(typed, spec).drop("_received")
+    append_changelog(changes, f"{run}/changelog")
+    log = read_changelog(spark, f"{run}/changelog")
+    return log.select(*spec.target_names, "_batch", F.col("_pos").cast("int").alias("_pos"), "change_type")
+
+
+def bounded_staleness_read(spark: SparkSession, landing_dir: str,
+                           read_at: str = STALENESS_READ_AT,
+                           snapshot_at: str = STALENESS_SNAPSHOT_AT,
+                           bound_minutes: int = STALENESS_BOUND_MINUTES) -> DataFrame:
+    """Serve /NRD/TU_HEAD from the stored snapshot if fresh enough, else merge.
+
+    The snapshot holds everything landed up to ``snapshot_at``. A read at
+    ``read_at`` within ``bound_minutes`` of it is served as stored; a later
+    read first merges the changes landed in between into the stored state.
+    """
+    landing, spec = _tu_head(spark, landing_dir)
+    store = TargetStore(spark, f"{run_folder(spark, 'bounded_staleness_read')}/warehouse")
+    messages = landing.messages
+    snapshot = messages.where(F.col("received_at") <= utc(snapshot_at))
+    REP.replicate(snapshot, spec, store)
+    fmt = "%Y-%m-%d %H:%M:%S"
+    stale = dt.datetime.strptime(read_at, fmt) - dt.datetime.strptime(snapshot_at, fmt)
+    if stale <= dt.timedelta(minutes=bound_minutes):
+        return REP.with_served_from(store.read_current(spec), "snapshot")
+    pending = messages.where((F.col("received_at") > utc(snapshot_at)) & (F.col("received_at") <= utc(read_at)))
+    state = store.read_state(spec)
+    merged = REP.merge_into_state(state, _accepted_changes(pending, spec), spec)
+    return REP.with_served_from(CH.live_rows(merged, spec.target_names), "merged")
+
+
+def incremental_merge(spark: SparkSession, landing_dir: str, cut: str = INCREMENTAL_CUT) -> DataFrame:
+    """Build /NRD/TU_HEAD from messages landed before ``cut``, then apply the
+    rest to the stored table; the result equals a full replay."""
+    landing, spec = _tu_head(spark, landing_dir)
+    store = TargetStore(spark, f"{run_folder(spark, 'incremental_merge')}/warehouse")
+    messages = landing.messages
+    REP.replicate(messages.where(F.col("received_at") < utc(cut)), spec, store)
+    REP.replicate(messages.where(F.col("received_at") >= utc(cut)), spec, store, incremental=True)
+    return store.read_current(spec)
+
+
+def replicate_all_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Replicate every configured table into its own target; per-table outcome."""
+    landing = Landing(prepare(spark), landing_dir)
+    run = run_folder(spark, "replicate_all_tables")
+    return RA.replicate_all(landing.messages, landing.fields, landing.dictionary, landing.settings,
+                            TargetStore(spark, f"{run}/warehouse"), f"{run}/quarantine", f"{run}/staging")
+
+
+def cleanse_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every message of a configured table with its body cleansed and re-encoded."""
+    landing = Landing(prepare(spark), landing_dir)
+    return RA.cleanse_messages(landing.messages, landing.fields, landing.dictionary, landing.settings)

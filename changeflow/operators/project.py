@@ -114,3 +114,26 @@ def rejected_rows(typed: DataFrame, table_name: str) -> DataFrame:
         F.col("_pos").alias("record_pos"), F.explode("_failures").alias("failure")
     ).select("table_name", "batch_index", "record_pos", "failure.column_name", "failure.reason",
              "failure.raw_value")
+
+
+def read_projection(messages: DataFrame, spec: TableSpec, mode: str = R.OPTIMIZE_NULLS) -> DataFrame:
+    """Records of one table as a read mode sees them, before any rule.
+
+    The NULLS mode reads empty values as NULL, digit strings (kind ``N``)
+    without leading zeros (one digit kept) and integers (kinds ``I``, ``s``)
+    as numbers, NULL when not an integer; other text stays as sent.
+    """
+    nulls = mode == R.OPTIMIZE_NULLS
+    data = messages.where(F.col("table_name") == spec.table_name)
+    records = decode_records(data).where(F.col("field_count") == spec.field_count)
+    out = ["batch_index AS _batch", "CAST(record_pos AS INT) AS _pos"]
+    for col in spec.source_columns:
+        value = f"get(fields, {col.position - 1})"
+        if nulls:
+            value = f"nullif({value}, '')"
+        if nulls and col.kind in TY.INTEGER_KINDS:
+            value = f"CASE WHEN {value} RLIKE {lit(TY.INTEGER_SHAPE)} THEN try_cast({value} AS BIGINT) END"
+        elif nulls and col.kind == "N":
+            value = R.numc_read(value)
+        out.append(f"{value} AS {ident(col.column_name)}")
+    return records.selectExpr(*out)

@@ -52,7 +52,8 @@ def merge_into_state(state: DataFrame | None, changes: DataFrame, spec: TableSpe
 
 
 def replicate(messages: DataFrame, spec: TableSpec, store: TargetStore,
-              quarantine: str | None = None, incremental: bool = False) -> ReplicationRun:
+              quarantine: str | None = None, incremental: bool = False,
+              version: int | None = None) -> ReplicationRun:
     """Replicate one table from ``messages`` into ``store``.
 
     With ``incremental`` the stored state (if any) is merged with the new
@@ -68,7 +69,7 @@ def replicate(messages: DataFrame, spec: TableSpec, store: TargetStore,
         return ReplicationRun(spec, created, path)
     state = store.read_state(spec) if incremental else None
     new_state = merge_into_state(state, changes, spec)
-    path = store.write_version(new_state, spec)
+    path = store.write_version(new_state, spec, version=version)
     return ReplicationRun(spec, created, path)
 
 

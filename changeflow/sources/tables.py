@@ -92,9 +92,21 @@ def read_messages(spark: SparkSession, path: str, streaming: bool = False,
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if not _is_directory(spark, path):
+        # A stream source watches a folder; a single landed file is read as
+        # the one file of its folder that matches its name.
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 class Landing:
     """The landed tables of one folder, read lazily with declared schemas."""
 

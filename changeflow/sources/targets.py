@@ -50,6 +50,29 @@ class Storage:
         jpath, fs = self._path(path)
         return bool(fs.exists(jpath))
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file; fails if it exists (never overwrites)."""
+        jpath, fs = self._path(path)
+        stream = fs.create(jpath, False)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        jpath, fs = self._path(path)
+        stream = fs.open(jpath)
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
     def list_names(self, path: str) -> list[str]:
         jpath, fs = self._path(path)
         if not fs.exists(jpath):
@@ -95,14 +118,11 @@ class TargetStore:
             if stored["schema"] != wanted["schema"]:
                 raise ValueError(f"{spec.target_table}: existing table has another schema")
             return False
-        row = [(json.dumps(wanted),)]
-        (self.spark.createDataFrame(row, "definition string").coalesce(1)
-         .write.mode("errorifexists").text(f"{folder}/{DEFINITION}"))
+        self.fs.write_text(f"{folder}/{DEFINITION}", json.dumps(wanted))
         return True
 
     def read_definition(self, spec: TableSpec) -> dict:
-        text = self.spark.read.text(f"{self.table_dir(spec)}/{DEFINITION}").first()[0]
-        return json.loads(text)
+        return json.loads(self.fs.read_text(f"{self.table_dir(spec)}/{DEFINITION}"))
 
     def versions(self, spec: TableSpec) -> list[int]:
         folder = self.table_dir(spec)
