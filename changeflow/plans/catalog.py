@@ -72,7 +72,8 @@ def column_catalog(fields: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def alpha_list(settings: DataFrame) -> F.Column:
     """The ALPHA column list: split on commas, trimmed, empties dropped."""
-    items = F.transform(F.split(F.coalesce(F.col("alpha_conversion_fields"), F.lit("")), ","), F.trim)
+    items = F.transform(F.split(F.coalesce(F.col("alpha_conversion_fields"), F.lit("")), ","),
+                        lambda x: F.trim(x))
     listed = F.filter(items, lambda x: x != "")
     return F.when(F.col("alpha_conversion"), listed).otherwise(F.array().cast("array<string>"))
 
