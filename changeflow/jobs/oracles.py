@@ -24,6 +24,20 @@ REFERENCE_PARTS = {
     "message_size_quantiles": FACTS + ("message_size_quantiles",),
     "replay_detection": ("replay_detection",),
     "late_arrivals": ("late_arrivals",),
+    "initial_load_status": FACTS + ("initial_load_status",),
+    "field_count_audit": ("decoded_records", "field_count_audit"),
+    "change_type": ("decoded_records", "change_type"),
+    "metadata_gaps": ("metadata_gaps",),
+    "duplicate_dictionary_entries": ("duplicate_dictionary_entries",),
+    "sanitize_names": ("sanitize_names",),
+    "alpha_field_list": RULES + ("alpha_field_list",),
+    "key_columns": RULES + ("key_columns",),
+    "create_target_tables": RULES + ("create_target_tables",),
+    "end_of_load_filter": ("end_of_load_filter",),
+    "message_scan": ("message_scan",),
+    "provenance_tags": RULES + ("provenance_tags",),
+    "csv_decode": ("decoded_records", "csv_decode"),
+    "throughput_report": FACTS + ("throughput_report",),
 }
 
 

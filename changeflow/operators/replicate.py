@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import changes as CH
 from changeflow.operators import project as PR
+from changeflow.operators.decode import decode_records
 from changeflow.plans.spec import TableSpec
 from changeflow.sources.targets import TargetStore, write_quarantine
 
@@ -85,3 +86,51 @@ def current_table(messages: DataFrame, spec: TableSpec) -> DataFrame:
 
 def with_served_from(rows: DataFrame, source: str) -> DataFrame:
     return rows.withColumn("served_from", F.lit(source))
+
+
+def onto_target(typed: DataFrame, layout: TableSpec, target: TableSpec) -> DataFrame:
+    """Accepted changes of one field layout, shaped as the existing target.
+
+    Columns are matched by target name: columns the layout lacks are NULL,
+    columns the target lacks are dropped. The target is never altered.
+    """
+    have = set(layout.target_names)
+    types = {f.name: f.dataType for f in target.target_schema().fields}
+    cols = [F.col(name) if name in have else F.lit(None).cast(types[name]).alias(name)
+            for name in target.target_names]
+    return PR.accepted_changes(typed).select(*cols, *HIDDEN)
+
+
+def replicate_layouts(messages: DataFrame, layouts: list[TableSpec], target: TableSpec, store: TargetStore,
+                      quarantine: str | None = None, incremental: bool = True) -> ReplicationRun:
+    """Keep replicating a table whose field list changed after its target exists.
+
+    Each record is read with the layout whose field count it has (the
+    layouts must differ in field count), typed by that layout and mapped
+    onto the existing target by column name. Records matching no layout are
+    rejected for their field count.
+    """
+    counts = [layout.field_count for layout in layouts]
+    if len(set(counts)) != len(counts):
+        raise ValueError("layouts of one table must differ in field count")
+    created = store.ensure_table(target)
+    records = decode_records(messages.where(F.col("table_name") == target.table_name)).persist()
+    try:
+        changes = None
+        for layout in layouts:
+            typed = PR.typed_changes(records.where(F.col("field_count") == layout.field_count), layout)
+            if quarantine:
+                rejected = PR.rejected_rows(typed, layout.table_name).where(F.col("reason") != "field_count")
+                write_quarantine(rejected.dropDuplicates(["batch_index", "record_pos", "column_name", "reason"]),
+                                 quarantine)
+            part = onto_target(typed, layout, target)
+            changes = part if changes is None else changes.unionByName(part)
+        if quarantine:
+            unmatched = records.where(~F.col("field_count").isin(*counts))
+            write_quarantine(PR.rejected_rows(PR.typed_changes(unmatched, layouts[0]), target.table_name)
+                             .dropDuplicates(["batch_index", "record_pos", "column_name", "reason"]), quarantine)
+        state = store.read_state(target) if incremental else None
+        path = store.write_version(merge_into_state(state, changes, target), target)
+    finally:
+        records.unpersist()
+    return ReplicationRun(target, created, path)
