@@ -9,6 +9,8 @@ a table's write reads only its own data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,10 +115,10 @@ def apply_batch(messages: DataFrame, plans: DataFrame, specs: dict[str, TableSpe
     merged_state(prior, changes).write.mode("overwrite").partitionBy("table_name").parquet(state_path)
     state = spark.read.parquet(state_path)
     touched = {r.table_name for r in staged.where("complete").select("table_name").distinct().collect()}
-    for name, spec in specs.items():
-        if name not in touched:
-            continue
+
+    def write_target(spec: TableSpec) -> None:
         store.ensure_table(spec)
+        name = spec.table_name
         if spec.keys:
             rows = typed_from_clean(state.where(F.col("table_name") == name), spec)
             store.write_version(rows.select(*state_schema(spec).fieldNames()), spec, version=version)
@@ -127,6 +129,17 @@ def apply_batch(messages: DataFrame, plans: DataFrame, specs: dict[str, TableSpe
                 F.first("change_type").alias("change_type")), spec)
             store.append_rows(rows, spec)
 
+    # Targets are independent: their jobs are submitted concurrently and the
+    # scheduler interleaves their tasks.
+    run_concurrently(write_target, [spec for name, spec in specs.items() if name in touched])
+
+
+def run_concurrently(fn, items, workers: int = 8) -> None:
+    """Apply ``fn`` to every item from a thread pool; re-raise the first error."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(fn, item) for item in items]:
+            future.result()
+
 
 def outcome_report(spark, settings: DataFrame, plans: DataFrame, specs: dict[str, TableSpec],
                    store: TargetStore, records_root: str) -> DataFrame:

@@ -11,8 +11,8 @@ A target table is a folder ``<root>/<dataset>/<table>`` holding:
   a new folder and becomes current once it is complete (``_SUCCESS``), so a
   reader never sees a half-written table and a job can read the current
   version while writing the next;
-* ``rows``: for keyless tables, the appended rows, one partition per source
-  batch.
+* ``rows``: for keyless tables, the appended rows, one part folder per
+  append, never holding a change twice.
 
 Version bookkeeping uses the Hadoop FileSystem of the session, so the same
 code works on a local disk and on cluster storage.
@@ -170,20 +170,39 @@ class TargetStore:
         Keyless tables are append-only and keep ``_batch`` and ``_pos``.
         """
         if not spec.keys:
-            folder = f"{self.table_dir(spec)}/{APPEND_FOLDER}"
             schema = append_schema(spec)
-            if not self.fs.exists(folder):
+            parts = self.append_parts(spec)
+            if not parts:
                 return self.spark.createDataFrame([], schema)
-            return self.spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+            return self.spark.read.schema(schema).parquet(*parts).select(*schema.fieldNames())
         state = self.read_state(spec, path)
         if state is None:
             return self.spark.createDataFrame([], spec.target_schema())
         return state.where(F.col("change_type") == "UPSERT").select(*spec.target_names)
 
-    def append_rows(self, rows: DataFrame, spec: TableSpec) -> str:
-        """Append accepted rows to a keyless table, idempotent per source batch."""
+    def append_parts(self, spec: TableSpec) -> list[str]:
         folder = f"{self.table_dir(spec)}/{APPEND_FOLDER}"
-        append_changelog(rows.select(*append_schema(spec).fieldNames()), folder)
+        return [f"{folder}/{name}" for name in sorted(self.fs.list_names(folder))
+                if self.fs.exists(f"{folder}/{name}/_SUCCESS")]
+
+    def append_rows(self, rows: DataFrame, spec: TableSpec) -> str:
+        """Append accepted rows to a keyless table; a replayed change is not
+        appended twice.
+
+        Rows are de-duplicated on (_batch, _pos), anti-joined with the rows
+        already stored and written as one new part folder, sorted by
+        (_batch, _pos) so that the part's Parquet statistics bound later
+        anti-joins.
+        """
+        columns = append_schema(spec).fieldNames()
+        new = rows.select(*columns).dropDuplicates(["_batch", "_pos"])
+        parts = self.append_parts(spec)
+        if parts:
+            stored = self.spark.read.schema(append_schema(spec)).parquet(*parts).select("_batch", "_pos")
+            new = new.join(stored, ["_batch", "_pos"], "left_anti").select(*columns)
+        base = f"{self.table_dir(spec)}/{APPEND_FOLDER}"
+        folder = f"{base}/part-{len(self.fs.list_names(base)):06d}"
+        new.sortWithinPartitions("_batch", "_pos").write.mode("overwrite").parquet(folder)
         return folder
 
 
