@@ -151,6 +151,24 @@ def checks_of(raw: str, clean: str, kind: str, rule: str, converting: str, targe
             (BAD_TIMESTAMP, f"coalesce({bad_ts}, FALSE)")]
 
 
+def flag_checks(raw: str, clean: str, col: str) -> list[tuple[str, str]]:
+    """(reason, failing condition) pairs using a column's precomputed check
+    flags (``text_limit``, ``int_check``, ``dec_p``/``dec_s``, ``date_check``,
+    ``ts_check``: 1 ISO, 2 packed and converting); same outcome as
+    :func:`checks_of`, cheaper per value."""
+    filled = f"coalesce({clean} <> '', FALSE)"
+    return [
+        (TOO_LONG, f"coalesce({col}.text_limit IS NOT NULL "
+                   f"AND char_length(coalesce({clean}, '')) > {col}.text_limit, FALSE)"),
+        (BAD_NUMBER, f"coalesce(({col}.int_check AND {filled} AND NOT {integer_fits(clean)}) "
+                     f"OR ({col}.dec_p IS NOT NULL AND {filled} "
+                     f"AND NOT {decimal_fits(clean, f'{col}.dec_p', f'{col}.dec_s')}), FALSE)"),
+        (BAD_DATE, f"coalesce({col}.date_check AND NOT {date_valid(clean)}, FALSE)"),
+        (BAD_TIMESTAMP, f"coalesce(({col}.ts_check = 1 AND NOT {R.iso_timestamp_valid(raw)}) "
+                        f"OR ({col}.ts_check = 2 AND NOT {R.packed_timestamp_valid(raw)}), FALSE)"),
+    ]
+
+
 def typed_is_null(clean: str, target_type: str) -> str:
     """Whether an accepted value is NULL once typed (data-driven type)."""
     return f"({blank(clean)} OR ({target_type} = 'date' AND {clean} = {lit(R.DATE_PLACEHOLDER)}))"

@@ -22,9 +22,22 @@ from changeflow.plans.bounded import bounded_broadcast
 
 
 def _column_struct() -> Column:
+    """Per column: names, rule, type, and the checks that apply, precomputed
+    so that the per-field pass tests a flag before doing any string work."""
+    text_limit = F.when(F.col("kind").isin(*TY.TEXT_KINDS) & (F.col("outputlen") > 0), F.col("outputlen"))
+    decimal = (F.col("kind") == "P") & F.col("target_type").startswith("decimal")
+    timestamp_check = (F.when(F.col("rule") == R.ISO_TIMESTAMP, F.lit(1))
+                       .when((F.col("rule") == R.PACKED_TIMESTAMP) & F.col("converting"), F.lit(2))
+                       .otherwise(F.lit(0)))
     return F.struct("position", "field_name", "column_name", "kind", "rule", "target_type",
                     "outputlen", F.col("abaplen").alias("precision"), F.col("decimals").alias("scale"),
-                    F.coalesce("is_key", F.lit(False)).alias("is_key"), "matched")
+                    F.coalesce("is_key", F.lit(False)).alias("is_key"), "matched",
+                    text_limit.alias("text_limit"),
+                    F.col("kind").isin(*TY.INTEGER_KINDS).alias("int_check"),
+                    F.when(decimal, F.col("abaplen")).alias("dec_p"),
+                    F.when(decimal, F.coalesce(F.col("decimals"), F.lit(0))).alias("dec_s"),
+                    (F.col("kind") == "D").alias("date_check"),
+                    timestamp_check.alias("ts_check"))
 
 
 def table_plans(fields: DataFrame, dictionary: DataFrame, settings: DataFrame) -> DataFrame:
@@ -62,43 +75,56 @@ FIELD_COUNT_FAILURE = ("array(named_struct('column_name', CAST(NULL AS STRING),
 
 
 def _failure_array(raw: str, clean: str, col: str) -> str:
-    checks = TY.checks_of(raw, clean, f"{col}.kind", f"{col}.rule", "converting", f"{col}.target_type",
-                          f"{col}.outputlen", f"{col}.precision", f"{col}.scale")
+    checks = TY.flag_checks(raw, clean, col)
     structs = [f"CASE WHEN {cond} THEN named_struct('column_name', {col}.field_name, "
                f"'reason', {lit(reason)}, 'raw_value', {raw}) END" for reason, cond in checks]
     return f"array_compact(array({', '.join(structs)}))"
 
 
+def _any_failure(raw: str, clean: str, col: str) -> str:
+    checks = TY.flag_checks(raw, clean, col)
+    return " OR ".join(f"({cond})" for _, cond in checks)
+
+
+def _clean_value(value: str, col: str) -> str:
+    return R.cleanse(read_value(value, f"{col}.kind", "reads_nulls"), f"{col}.rule", "converting")
+
+
 def annotate(records: DataFrame, plans: DataFrame) -> DataFrame:
     """Decoded records of configured tables with cleansed values and checks.
 
     Adds: fits (field count as expected), clean (cleansed text per field),
-    failures (array of column_name, reason, raw_value), rejected, raw_key,
-    clean_key (empty as NULL), operation, change_type.
+    rejected, failures (column_name, reason, raw_value; built only for
+    rejected records), raw_key, clean_key (empty as NULL), operation,
+    change_type.
+
+    Every field is cleansed once into a (raw, clean) pair; rejection is a
+    boolean pass over the pairs, and the failure details, which allocate,
+    are only built for the few records that fail. Key parts are cleansed
+    from their raw values, so key reports do not need the whole record.
     """
     joined = records.join(bounded_broadcast(plans), "table_name")
-    clean = ("zip_with(fields, cols, (v, c) -> "
-             f"{R.cleanse(read_value('v', 'c.kind', 'reads_nulls'), 'c.rule', 'converting')})")
+    pairs = ("zip_with(fields, cols, (v, c) -> named_struct('raw', v, 'clean', "
+             f"{_clean_value('v', 'c')}))")
     staged = joined.selectExpr("*", "field_count = expected_fields AS fits",
-                               f"CASE WHEN field_count = expected_fields THEN {clean} END AS clean")
-    # Values and cleansed values are zipped, not indexed: indexing lets the
-    # optimizer inline the whole cleansing expression into every reference.
-    pairs = "zip_with(fields, clean, (v, cv) -> named_struct('raw', v, 'clean', cv))"
-    failures = (f"flatten(zip_with({pairs}, cols, (p, col) -> "
-                f"{_failure_array('p.raw', 'p.clean', 'col')}))")
-    clean_key = ("transform(filter(zip_with(clean, cols, (cv, col) -> "
-                 "CASE WHEN col.is_key THEN named_struct('v', nullif(cv, '')) END), k -> k IS NOT NULL), "
-                 "k -> k.v)")
+                               f"CASE WHEN field_count = expected_fields THEN {pairs} END AS pairs")
+    any_failure = f"exists(zip_with(pairs, cols, (p, col) -> {_any_failure('p.raw', 'p.clean', 'col')}), b -> b)"
+    key_clean = f"nullif({_clean_value('get(fields, i)', 'get(cols, i)')}, '')"
     operation = "CASE WHEN fits THEN get(fields, op_idx) END"
-    return staged.selectExpr(
+    checked = staged.selectExpr(
         "*",
-        f"CASE WHEN fits THEN {failures} ELSE {FIELD_COUNT_FAILURE} END AS failures",
+        "transform(pairs, p -> p.clean) AS clean",
+        f"NOT fits OR {any_failure} AS rejected",
         "transform(key_idx, i -> get(fields, i)) AS raw_key",
-        f"CASE WHEN fits THEN {clean_key} "
-        f"ELSE transform(key_idx, i -> CAST(NULL AS STRING)) END AS clean_key",
+        f"CASE WHEN fits THEN transform(key_idx, i -> {key_clean}) "
+        "ELSE transform(key_idx, i -> CAST(NULL AS STRING)) END AS clean_key",
         f"{operation} AS operation",
         f"{R.change_type(operation)} AS change_type",
-    ).withColumn("rejected", F.size("failures") > 0)
+    )
+    failures = f"flatten(zip_with(pairs, cols, (p, col) -> {_failure_array('p.raw', 'p.clean', 'col')}))"
+    return checked.selectExpr(
+        "*", f"CASE WHEN NOT fits THEN {FIELD_COUNT_FAILURE} WHEN rejected THEN {failures} "
+             "ELSE array() END AS failures")
 
 
 def annotated_records(messages: DataFrame, fields: DataFrame, dictionary: DataFrame,
