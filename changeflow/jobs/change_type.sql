@@ -1,11 +1,14 @@
 -- Records per table and operation code, labelled DELETE or UPSERT (DuckDB).
-, once AS (SELECT DISTINCT ON (batch_index, record_pos) table_name, fields FROM decoded),
-shape AS (
+, shape AS (
   SELECT table_name, count(*) AS n, max(CASE WHEN field_name = 'IUUC_OPERATION' THEN position END) AS op_pos
   FROM source_fields GROUP BY table_name
+),
+once AS (
+  SELECT DISTINCT ON (d.batch_index, d.record_pos) d.table_name, d.fields[s.op_pos] AS operation
+  FROM decoded d JOIN shape s USING (table_name)
+  WHERE len(d.fields) = s.n AND s.op_pos IS NOT NULL
+  ORDER BY d.batch_index, d.record_pos, d.received_at, d.table_name
 )
-SELECT o.table_name, o.fields[s.op_pos] AS operation,
-       CASE WHEN o.fields[s.op_pos] = 'D' THEN 'DELETE' ELSE 'UPSERT' END AS change_type, count(*) AS records
-FROM once o JOIN shape s USING (table_name)
-WHERE len(o.fields) = s.n AND s.op_pos IS NOT NULL
-GROUP BY 1, 2, 3
+SELECT table_name, operation, CASE WHEN operation = 'D' THEN 'DELETE' ELSE 'UPSERT' END AS change_type,
+       count(*) AS records
+FROM once GROUP BY 1, 2, 3

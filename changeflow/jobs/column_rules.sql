@@ -1,5 +1,7 @@
 -- Column catalogue and cleansing rule of every configured column (DuckDB).
 -- Continue with ", name AS (...) SELECT ..." after decoded_records.sql.
+-- all_field_values holds every copy; a job keeps, per (batch, record,
+-- field), the value of the copy that landed first among the values it uses.
 , first_entries AS (
   SELECT table_name, columnname,
          arg_min(keyflag, entry_no) AS keyflag, arg_min(abaptype, entry_no) AS abaptype,
@@ -42,9 +44,9 @@ rules AS (
          count(*) OVER (PARTITION BY c.table_name) AS field_count
   FROM catalog c JOIN settings s USING (table_name)
 ),
-field_values AS (
-  SELECT d.batch_index, d.table_name, d.record_pos, r.position, r.field_name, r.rule, r.kind,
+all_field_values AS (
+  SELECT d.batch_index, d.table_name, d.record_pos, d.received_at, r.position, r.field_name, r.rule, r.kind,
          d.fields[r.position] AS raw
-  FROM (SELECT DISTINCT ON (batch_index, record_pos) * FROM decoded) d
+  FROM decoded d
   JOIN rules r ON r.table_name = d.table_name AND len(d.fields) = r.field_count
 )

@@ -1,5 +1,5 @@
 -- Every field of every record of every data message, copies once (DuckDB).
-, once AS (SELECT DISTINCT ON (batch_index, record_pos) * FROM decoded),
+, once AS (SELECT DISTINCT ON (batch_index, record_pos) * FROM decoded ORDER BY batch_index, record_pos, received_at, table_name),
 vals AS (
   SELECT batch_index, table_name, CAST(record_pos AS INTEGER) AS record_pos,
          unnest(fields) AS value, CAST(generate_subscripts(fields, 1) AS INTEGER) AS field_pos

@@ -1,7 +1,8 @@
 -- Per table: data messages (copies once), largest body and the sizes at
 -- ranks ceil(q * n) of the sorted sizes (DuckDB).
 , sizes AS (
-  SELECT DISTINCT ON (batch_index) batch_index, table_name, bytes FROM facts
+  SELECT batch_index, table_name, bytes
+  FROM (SELECT DISTINCT ON (batch_index) * FROM facts ORDER BY batch_index, received_at, table_name)
   WHERE kind IS DISTINCT FROM 'Element'
 ),
 sorted AS (

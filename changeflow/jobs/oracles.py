@@ -38,6 +38,9 @@ REFERENCE_PARTS = {
     "provenance_tags": RULES + ("provenance_tags",),
     "csv_decode": ("decoded_records", "csv_decode"),
     "throughput_report": FACTS + ("throughput_report",),
+    "typed_read_modes": ("decoded_records", "typed_read_modes"),
+    "insert_timestamp": RULES + ("insert_timestamp",),
+    "date_kind_guard": RULES + ("date_kind_guard",),
 }
 
 

@@ -35,9 +35,10 @@ def chunk_ids(sizes: str, cap: int) -> str:
 def size_capped_chunks(messages: DataFrame, cap: int = SINK_DEFAULT_BYTES) -> DataFrame:
     """One row per record: batch, position, UTF-8 size, chunk and oversize flag."""
     data = M.data_messages(messages).select(
-        "batch_index", F.transform(CSV.split_records(F.col("body")),
-                                   lambda r: F.octet_length(r).cast("long")).alias("sizes"))
-    once = data.groupBy("batch_index").agg(F.first("sizes").alias("sizes"))
+        "batch_index", "received_at", "table_name",
+        F.transform(CSV.split_records(F.col("body")), lambda r: F.octet_length(r).cast("long")).alias("sizes"))
+    first = F.min_by("sizes", F.struct("received_at", "table_name"))
+    once = data.groupBy("batch_index").agg(first.alias("sizes"))
     chunked = once.select("batch_index", "sizes", expr(chunk_ids("sizes", cap), "chunks"))
     rows = chunked.select("batch_index", F.posexplode(F.arrays_zip("sizes", "chunks")).alias("pos", "z"))
     return rows.select("batch_index", (F.col("pos") + 1).cast("int").alias("record_pos"),

@@ -38,17 +38,22 @@ def decode_records(messages: DataFrame) -> DataFrame:
                            F.size("rec.fields").alias("field_count"))
 
 
-def once_per_record(records: DataFrame) -> DataFrame:
+def landing_order() -> F.Column:
+    """Which copy of a message counts: the one that landed first (then by
+    table name), so that every job keeps the same copy when copies differ."""
+    return F.struct(F.col("received_at"), F.col("table_name"))
+
+
+def once_per_record(records: DataFrame, keys: tuple[str, ...] = ("batch_index", "record_pos")) -> DataFrame:
     """Collapse copies of a message: one row per (batch_index, record_pos).
 
-    Keeps the earliest landing time. Call it after projecting the columns a
-    job needs, so that only those are shuffled.
+    Keeps the values of the copy that landed first and its landing time.
+    Call it after projecting the columns a job needs, so that only those are
+    shuffled.
     """
-    others = [c for c in records.columns if c not in ("batch_index", "record_pos", "received_at")]
-    aggs = [F.first(c).alias(c) for c in others]
-    if "received_at" in records.columns:
-        aggs.append(F.min("received_at").alias("received_at"))
-    return records.groupBy("batch_index", "record_pos").agg(*aggs)
+    others = [c for c in records.columns if c not in keys]
+    first = F.min_by(F.struct(*others), landing_order())
+    return records.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
 
 
 def field_counts(fields: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def field_counts(fields: DataFrame) -> DataFrame:
 
 def decode_values(messages: DataFrame, fields: DataFrame) -> DataFrame:
     """One row per field of every record, copies once, named by the field list."""
-    records = decode_records(messages).select("batch_index", "table_name", "record_pos", "fields")
+    records = decode_records(messages).select("batch_index", "table_name", "record_pos", "fields", "received_at")
     unique = once_per_record(records)
     values = unique.select("batch_index", "table_name", "record_pos",
                            F.posexplode("fields").alias("pos", "value"))
@@ -73,7 +78,8 @@ def decode_values(messages: DataFrame, fields: DataFrame) -> DataFrame:
 
 def field_count_audit(messages: DataFrame, fields: DataFrame) -> DataFrame:
     """Records per (table, field count) against the expected field count."""
-    records = decode_records(messages).select("batch_index", "table_name", "record_pos", "field_count")
+    records = decode_records(messages).select("batch_index", "table_name", "record_pos", "field_count",
+                                              "received_at")
     unique = once_per_record(records)
     counts = unique.groupBy("table_name", "field_count").agg(F.count("*").alias("records"))
     expected = bounded_broadcast(field_counts(fields))
@@ -88,7 +94,7 @@ def change_type_counts(messages: DataFrame, fields: DataFrame) -> DataFrame:
     meta = bounded_broadcast(field_counts(fields).join(op_pos, "table_name"))
     records = decode_records(messages).join(meta, "table_name") \
         .where(F.col("field_count") == F.col("expected")) \
-        .select("batch_index", "table_name", "record_pos",
+        .select("batch_index", "table_name", "record_pos", "received_at",
                 F.get(F.col("fields"), F.col("op_pos") - 1).alias("operation"))
     unique = once_per_record(records)
     return (unique.groupBy("table_name", "operation").agg(F.count("*").alias("records"))

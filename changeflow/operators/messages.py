@@ -73,10 +73,9 @@ def message_records(messages: DataFrame) -> DataFrame:
 
 def unique_message_stats(messages: DataFrame) -> DataFrame:
     """One row per batch_index: table, kind, earliest landing, records, bytes."""
-    return (message_records(messages).groupBy("batch_index")
-            .agg(F.first("table_name").alias("table_name"), F.first("kind").alias("kind"),
-                 F.min("received_at").alias("received_at"),
-                 F.max("records").alias("records"), F.max("bytes").alias("bytes")))
+    first = F.min_by(F.struct("table_name", "kind", "received_at", "records", "bytes"),
+                     F.struct("received_at", "table_name"))
+    return message_records(messages).groupBy("batch_index").agg(first.alias("m")).select("batch_index", "m.*")
 
 
 def initial_load_status(messages: DataFrame) -> DataFrame:

@@ -103,6 +103,13 @@ def table_changes(messages: DataFrame, spec: TableSpec) -> DataFrame:
     return typed_changes(decode_records(data), spec)
 
 
+def first_landed(rows: DataFrame) -> DataFrame:
+    """One row per (_batch, _pos): the values of the copy that landed first."""
+    others = [c for c in rows.columns if c not in ("_batch", "_pos")]
+    first = F.min_by(F.struct(*others), F.col("_received"))
+    return rows.groupBy("_batch", "_pos").agg(first.alias("_first")).select("_batch", "_pos", "_first.*")
+
+
 def accepted_changes(typed: DataFrame) -> DataFrame:
     return typed.where(F.size("_failures") == 0).drop("_failures")
 
@@ -126,7 +133,7 @@ def read_projection(messages: DataFrame, spec: TableSpec, mode: str = R.OPTIMIZE
     nulls = mode == R.OPTIMIZE_NULLS
     data = messages.where(F.col("table_name") == spec.table_name)
     records = decode_records(data).where(F.col("field_count") == spec.field_count)
-    out = ["batch_index AS _batch", "CAST(record_pos AS INT) AS _pos"]
+    out = ["batch_index AS _batch", "CAST(record_pos AS INT) AS _pos", "received_at AS _received"]
     for col in spec.source_columns:
         value = f"get(fields, {col.position - 1})"
         if nulls:

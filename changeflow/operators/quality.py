@@ -15,16 +15,16 @@ from changeflow.functions import cleansing as R
 from changeflow.functions.sql import expr, lit
 from changeflow.operators import messages as M
 from changeflow.operators.annotate import accepted, keyed
+from changeflow.operators.decode import once_per_record
 
 UPSERT, DELETE = "UPSERT", "DELETE"
 
 
 def _once(df: DataFrame, *columns: str) -> DataFrame:
-    """One row per record over ``columns``; the earliest landing time kept."""
-    aggs = [F.first(c).alias(c) for c in columns if c != "received_at"]
-    if "received_at" in columns:
-        aggs.append(F.min("received_at").alias("received_at"))
-    return df.groupBy("batch_index", "record_pos").agg(*aggs)
+    """One row per record over ``columns``, from the copy that landed first."""
+    wanted = list(dict.fromkeys([*columns, "received_at", "table_name"]))
+    return once_per_record(df.select("batch_index", "record_pos", *wanted)).select(
+        "batch_index", "record_pos", *list(dict.fromkeys(columns)))
 
 
 def reject_rows(annotated: DataFrame) -> DataFrame:

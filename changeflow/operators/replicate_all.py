@@ -198,13 +198,16 @@ def cleanse_messages(messages: DataFrame, fields: DataFrame, dictionary: DataFra
     record = ("array_join(transform(concat(zip_with(f, cols, (v, c) -> " + clean_value + "), " + insert_ts
               + "), x -> " + encode + "), ',', '')")
     records = ("transform(" + _split_records_sql() + ", r -> " + _split_fields_sql("r") + ")")
-    kept = f"filter({records}, f -> size(f) = expected_fields)"
-    body = f"array_join(transform({kept}, f -> concat({record}, '\\n')), '')"
     data = ~M.is_marker(F.col("kind"))
-    return joined.select(
+    # Records are split once per message row; both the rewritten body and
+    # the dropped count read that array.
+    split = joined.select("*", F.when(data & F.col("body").isNotNull(), expr(records)).alias("_records"))
+    kept = "filter(_records, f -> size(f) = expected_fields)"
+    body = f"array_join(transform({kept}, f -> concat({record}, '\\n')), '')"
+    return split.select(
         "batch_index", "table_name", "kind",
-        F.when(data & F.col("body").isNotNull(), expr(body)).otherwise(F.col("body")).alias("body"),
-        F.when(data, expr(f"coalesce(size({records}) - size({kept}), 0)")).otherwise(F.lit(0))
+        F.when(F.col("_records").isNotNull(), expr(body)).otherwise(F.col("body")).alias("body"),
+        F.when(data, expr(f"coalesce(size(_records) - size({kept}), 0)")).otherwise(F.lit(0))
         .cast("int").alias("dropped_records"))
 
 
