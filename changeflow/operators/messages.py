@@ -43,20 +43,32 @@ def replay_detection(messages: DataFrame) -> DataFrame:
             .where("copies > 1"))
 
 
-def late_arrivals(messages: DataFrame) -> DataFrame:
+# Width of the send-order blocks used to split a table's suffix minimum.
+ORDER_BLOCK = 10_000_000_000
+
+
+def late_arrivals(messages: DataFrame, block: int = ORDER_BLOCK) -> DataFrame:
     """Rows that landed after a row of the same table sent later.
 
-    Per table, the earliest landing time among rows with a higher batch index
-    is a suffix minimum over batch_index order. Rows are pre-reduced to one
-    per (table, batch_index) before the window so that a hot table's window
-    holds one row per message, not per copy.
+    The bound for a row is the earliest landing among rows of its table with
+    a higher batch index: a suffix minimum in send order. Rows are first
+    reduced to one per (table, batch_index); the suffix minimum then runs per
+    (table, send-order block) and is completed from per-block minima, so a
+    table holding most of the traffic is still spread over many tasks.
     """
     per_batch = (messages.groupBy("table_name", "batch_index")
-                 .agg(F.min("received_at").alias("first_at")))
-    later = Window.partitionBy("table_name").orderBy(F.col("batch_index").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    bounds = per_batch.withColumn("later_min", F.min("first_at").over(later)) \
-        .select("table_name", "batch_index", "later_min")
+                 .agg(F.min("received_at").alias("first_at"))
+                 .withColumn("_block", F.floor(F.col("batch_index") / F.lit(block))))
+    in_block = (Window.partitionBy("table_name", "_block").orderBy(F.col("batch_index").desc())
+                .rowsBetween(Window.unboundedPreceding, -1))
+    local = per_batch.withColumn("_later_local", F.min("first_at").over(in_block))
+    blocks = per_batch.groupBy("table_name", "_block").agg(F.min("first_at").alias("_block_min"))
+    after = (Window.partitionBy("table_name").orderBy(F.col("_block").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.withColumn("_later_blocks", F.min("_block_min").over(after))
+    bounds = (local.join(blocks, ["table_name", "_block"])
+              .select("table_name", "batch_index",
+                      F.least("_later_local", "_later_blocks").alias("later_min")))
     joined = messages.select("batch_index", "table_name", "received_at").join(
         bounds, ["table_name", "batch_index"])
     lag = (F.unix_micros("received_at") - F.unix_micros("later_min")) / F.lit(1_000_000.0)

@@ -76,19 +76,52 @@ def key_changes(annotated: DataFrame) -> DataFrame:
     return once.withColumnRenamed("batch_index", "_batch").withColumnRenamed("record_pos", "_pos")
 
 
+# Width of the send-order blocks a key's history is split into for
+# sequential checks: a hot key's changes spread over many blocks (tasks).
+ORDER_BLOCK = 10_000_000_000
+
+
+def change_sequences(changes: DataFrame, keys: list[str], block: int = ORDER_BLOCK) -> DataFrame:
+    """Per change: the previous change type of its key and whether it landed
+    after some later change of its key landed (by (_batch, _pos) order).
+
+    Skew-safe: windows run per (key, send-order block), so no task holds a
+    whole hot key; each block's first row and its suffix of later landings
+    are completed from per-block summaries (one row per key and block).
+    """
+    blocked = changes.withColumn("_block", F.floor(F.col("_batch") / F.lit(block)))
+    in_block = Window.partitionBy(*keys, "_block").orderBy("_batch", "_pos")
+    later_in_block = in_block.rowsBetween(1, Window.unboundedFollowing)
+    local = blocked.select(
+        "*", F.lag("change_type").over(in_block).alias("_prev_local"),
+        F.min("landed").over(later_in_block).alias("_later_local"))
+    summary = blocked.groupBy(*keys, "_block").agg(
+        F.max_by("change_type", F.struct("_batch", "_pos")).alias("_last_type"),
+        F.min("landed").alias("_block_min"))
+    across = Window.partitionBy(*keys).orderBy("_block")
+    summary = summary.select(
+        *keys, "_block",
+        F.lag("_last_type").over(across).alias("_prev_block_type"),
+        F.min("_block_min").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_later_blocks"))
+    joined = local.join(summary, [*keys, "_block"])
+    prev = F.coalesce(F.col("_prev_local"), F.col("_prev_block_type"))
+    later = F.least(F.col("_later_local"), F.col("_later_blocks"))
+    return joined.select(*changes.columns, prev.alias("prev_type"),
+                         F.coalesce(F.col("landed") > later, F.lit(False)).alias("late"))
+
+
 def change_anomalies(annotated: DataFrame) -> DataFrame:
     """Per keyed table: deletes of absent keys, re-inserts, late older changes."""
     # After collapsing copies, a record's landing time is its message's
     # earliest one.
     changes = key_changes(annotated).withColumnRenamed("received_at", "landed")
-    order = Window.partitionBy("table_name", "clean_key").orderBy("_batch", "_pos")
-    later = order.rowsBetween(1, Window.unboundedFollowing)
-    prev = F.lag("change_type").over(order)
-    flagged = changes.select(
+    seq = change_sequences(changes, ["table_name", "clean_key"])
+    prev = F.col("prev_type")
+    flagged = seq.select(
         "table_name",
         ((F.col("change_type") == DELETE) & (prev.isNull() | (prev == DELETE))).alias("absent_delete"),
         ((F.col("change_type") == UPSERT) & (prev == DELETE)).alias("reinsert"),
-        F.coalesce(F.col("landed") > F.min("landed").over(later), F.lit(False)).alias("late"))
+        "late")
     return flagged.groupBy("table_name").agg(
         F.count("*").alias("changes"),
         F.sum(F.col("absent_delete").cast("long")).alias("absent_deletes"),

@@ -19,18 +19,27 @@ def test_bodies_round_trip(spark, data_root):
     markers = cleansed.where(F.col("kind") == "Element")
     assert markers.where(F.col("dropped_records") != 0).count() == 0
 
-    data = cleansed.where(F.col("kind") != "Element").withColumn("received_at", F.lit(None).cast("timestamp"))
-    decoded = decode_records(data).select("batch_index", "record_pos", "fields")
+    # Every landed copy is rewritten; one copy per message is compared.
+    data = (cleansed.where(F.col("kind") != "Element").dropDuplicates(["batch_index"])
+            .withColumn("received_at", F.lit(None).cast("timestamp")))
+    decoded = (decode_records(data).groupBy("batch_index")
+               .agg(F.sort_array(F.collect_list(F.struct("record_pos", "fields"))).alias("d"))
+               .select("batch_index", F.transform("d", lambda x: x["fields"]).alias("got")))
     expected = (A.annotated_records(land.messages, land.fields, land.dictionary, land.settings)
                 .where("fits")
-                .select("batch_index", "table_name", "record_pos", "insert_timestamp",
+                .select("batch_index", "record_pos", "insert_timestamp",
                         F.transform("clean", lambda v: F.coalesce(v, F.lit(""))).alias("clean"))
-                .dropDuplicates(["batch_index", "record_pos"]))
-    joined = expected.join(decoded, ["batch_index", "record_pos"], "full_outer")
-    missing = joined.where(F.col("fields").isNull() | F.col("clean").isNull())
-    assert missing.count() == 0
-    values = F.when(F.col("insert_timestamp"), F.slice("fields", 1, F.size("fields") - 1)).otherwise(F.col("fields"))
-    assert joined.where(values != F.col("clean")).count() == 0
+                .dropDuplicates(["batch_index", "record_pos"])
+                .groupBy("batch_index")
+                .agg(F.first("insert_timestamp").alias("insert_timestamp"),
+                     F.sort_array(F.collect_list(F.struct("record_pos", "clean"))).alias("e"))
+                .select("batch_index", "insert_timestamp", F.transform("e", lambda x: x["clean"]).alias("want")))
+    joined = expected.join(decoded, "batch_index", "full_outer")
+    assert joined.where(F.col("got").isNull() | F.col("want").isNull()).count() == 0
+    # Tables configured for it carry one more field, the message's INSERT_TS.
+    got = F.when(F.col("insert_timestamp"), F.transform("got", lambda f: F.slice(f, 1, F.size(f) - 1))) \
+        .otherwise(F.col("got"))
+    assert joined.where(got != F.col("want")).count() == 0
 
 
 def test_dropped_records_are_wrong_field_counts(spark, data_root):
