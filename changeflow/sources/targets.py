@@ -218,14 +218,38 @@ def append_schema(spec: TableSpec) -> T.StructType:
         T.StructField("_batch", T.LongType()), T.StructField("_pos", T.IntegerType())])
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
-    """Append rejected records (table, batch, position, column, reason, raw).
+QUARANTINE_KEYS = ("table_name", "batch_index", "record_pos", "column_name", "reason")
 
-    Partitioned by table; a replayed batch overwrites its own rows only.
+
+def write_quarantine(rejects: DataFrame, path: str) -> str | None:
+    """Store rejected records (table, batch, position, column, reason, raw value).
+
+    Each write adds one part folder holding only rejections not stored yet
+    (NULL-safe on the key, since a field-count rejection has no column), so
+    replaying a batch adds nothing. Rejections are rare, so checking the
+    stored keys reads little.
     """
-    (rejects.repartition("table_name", "batch_index")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("table_name", "batch_index").parquet(path))
+    spark = rejects.sparkSession
+    fs = Storage(spark)
+    new = rejects.dropDuplicates(list(QUARANTINE_KEYS))
+    parts = [f"{path}/{name}" for name in sorted(fs.list_names(path))
+             if fs.exists(f"{path}/{name}/_SUCCESS")]
+    if parts:
+        stored = spark.read.parquet(*parts).select(*[F.col(k).alias(f"_s_{k}") for k in QUARANTINE_KEYS])
+        same = None
+        for key in QUARANTINE_KEYS:
+            cond = F.col(key).eqNullSafe(F.col(f"_s_{key}"))
+            same = cond if same is None else same & cond
+        new = new.join(stored, same, "left_anti")
+    folder = f"{path}/part-{len(fs.list_names(path)):06d}"
+    new.sortWithinPartitions("table_name", "batch_index", "record_pos").write.mode("overwrite").parquet(folder)
+    return folder
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    fs = Storage(spark)
+    parts = [f"{path}/{name}" for name in sorted(fs.list_names(path)) if fs.exists(f"{path}/{name}/_SUCCESS")]
+    return spark.read.parquet(*parts)
 
 
 def append_changelog(changes: DataFrame, path: str, batch_column: str = "_batch") -> None:

@@ -68,3 +68,17 @@ def test_staleness_read_serves_snapshot_or_merges(spark, data_root):
     assert same(stale.drop("served_from"), REP.current_table(upto, spec))
     upto_snapshot = land.messages.where(F.col("received_at") <= J.utc("2026-03-05 12:00:00"))
     assert same(fresh.drop("served_from"), REP.current_table(upto_snapshot, spec))
+
+
+def test_quarantine_is_written_once(spark, data_root):
+    from changeflow.sources.targets import read_quarantine
+    folder = os.path.join(data_root, "sf0.01")
+    land = Landing(spark, folder)
+    spec = J.table_spec(land, J.TU_HEAD)
+    root = tempfile.mkdtemp(prefix="quarantine-test-")
+    store = TargetStore(spark, os.path.join(root, "wh"))
+    REP.replicate(land.messages, spec, store, quarantine=os.path.join(root, "q"))
+    first = read_quarantine(spark, os.path.join(root, "q")).count()
+    assert first > 0
+    REP.replicate(land.messages, spec, store, quarantine=os.path.join(root, "q"), incremental=True)
+    assert read_quarantine(spark, os.path.join(root, "q")).count() == first
