@@ -41,7 +41,8 @@ REFERENCE_PARTS = {
     "typed_read_modes": ("decoded_records", "typed_read_modes"),
     "insert_timestamp": RULES + ("insert_timestamp",),
     "date_kind_guard": RULES + ("date_kind_guard",),
-    "reject_rows": RULES + ("reject_rows",),
+    "reject_rows": RULES + ("reject_checks", "reject_rows"),
+    "hourly_operation_mix": RULES + ("reject_checks", "hourly_operation_mix"),
 }
 
 

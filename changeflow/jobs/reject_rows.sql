@@ -1,74 +1,4 @@
 -- Rejected records of complete configured tables with every failing check (DuckDB).
-, complete AS (SELECT table_name, any_value(field_count) AS n FROM rules GROUP BY table_name HAVING bool_and(matched)),
-recs AS (
-  SELECT d.batch_index, d.table_name, d.record_pos, d.fields, c.n
-  FROM decoded d JOIN complete c USING (table_name)
-),
-count_failures AS (
-  SELECT table_name, batch_index, record_pos, CAST(NULL AS VARCHAR) AS column_name, 'field_count' AS reason,
-         CAST(NULL AS VARCHAR) AS raw_value
-  FROM recs WHERE len(fields) <> n
-),
-vals AS (
-  SELECT recs.table_name, recs.batch_index, recs.record_pos, ru.field_name, ru.kind, ru.rule, ru.mode,
-         ru.outputlen, ru.abaplen, ru.decimals, ru.md_domname, recs.fields[ru.position] AS raw
-  FROM recs JOIN rules ru ON ru.table_name = recs.table_name
-  WHERE len(recs.fields) = recs.n
-),
-read_values AS (
-  SELECT *, CASE WHEN mode <> 'Optimize with NULLS' THEN raw
-                 WHEN raw = '' THEN NULL
-                 WHEN kind = 'N' THEN regexp_replace(raw, '^0+([0-9])', '\1')
-                 ELSE raw END AS rd
-  FROM vals
-),
-timestamps AS (
-  SELECT *,
-         coalesce(raw = '' OR contains(raw, '9999-99-99T')
-           OR (regexp_full_match(substr(raw, 1, 19), '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}')
-               AND try_strptime(replace(substr(raw, 1, 19), ' ', 'T'), '%Y-%m-%dT%H:%M:%S') IS NOT NULL), TRUE) AS iso_ok,
-         coalesce(raw = '' OR regexp_full_match(raw, '0+')
-           OR (regexp_full_match(raw, '[0-9]{14}') AND try_strptime(raw, '%Y%m%d%H%M%S') IS NOT NULL), TRUE) AS packed_ok,
-         CASE WHEN rd = '' OR contains(rd, '9999-99-99T') THEN NULL
-              WHEN regexp_full_match(substr(rd, 1, 19), '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}')
-              THEN CAST(epoch_us(try_strptime(replace(substr(rd, 1, 19), ' ', 'T'), '%Y-%m-%dT%H:%M:%S')) AS VARCHAR) END AS iso_text,
-         CASE WHEN rd = '' OR regexp_full_match(rd, '0+') THEN NULL
-              WHEN regexp_full_match(rd, '[0-9]{14}') THEN CAST(epoch_us(try_strptime(rd, '%Y%m%d%H%M%S')) AS VARCHAR) END AS packed_text
-  FROM read_values
-),
-cleaned AS (
-  SELECT *,
-         CASE rule WHEN 'iso_timestamp' THEN iso_text
-                   WHEN 'unit_cleanup' THEN replace(rd, 'undefined', '')
-                   WHEN 'packed_timestamp' THEN CASE WHEN mode <> 'Passthrough' THEN packed_text
-                                                     WHEN rd = '0' THEN '' ELSE rd END
-                   WHEN 'date_sentinel' THEN replace(rd, '9999-99-99', '')
-                   WHEN 'time_truncate' THEN substr(rd, 1, 8)
-                   WHEN 'alpha_conversion' THEN ltrim(rd, '0')
-                   ELSE rd END AS c,
-         kind = 'P' AND coalesce(md_domname, '') <> 'TZNTSTMPS'
-           AND NOT (rule = 'packed_timestamp' AND mode <> 'Passthrough') AND abaplen <= 38 AS is_decimal
-  FROM timestamps
-),
-value_failures AS (
-  SELECT table_name, batch_index, record_pos, field_name AS column_name, reason, raw AS raw_value
-  FROM cleaned,
-       unnest([
-         CASE WHEN kind IN ('C', 'N', 'X') AND outputlen > 0 AND length(coalesce(c, '')) > outputlen THEN 'too_long' END,
-         CASE WHEN (kind IN ('I', 's') AND coalesce(c, '') <> ''
-                    AND NOT (regexp_full_match(c, '-?[0-9]+') AND try_cast(c AS BIGINT) IS NOT NULL))
-                OR (is_decimal AND coalesce(c, '') <> ''
-                    AND NOT (regexp_full_match(c, '-?[0-9]+(\.[0-9]+)?')
-                             AND length(ltrim(split_part(ltrim(c, '-'), '.', 1), '0')) <= abaplen - coalesce(decimals, 0)
-                             AND length(rtrim(split_part(c, '.', 2), '0')) <= coalesce(decimals, 0)))
-              THEN 'bad_number' END,
-         CASE WHEN kind = 'D' AND NOT (coalesce(c, '') IN ('', '9999-99-99')
-                    OR (regexp_full_match(c, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(c, '%Y-%m-%d') IS NOT NULL))
-              THEN 'bad_date' END,
-         CASE WHEN (rule = 'iso_timestamp' AND NOT iso_ok)
-                OR (rule = 'packed_timestamp' AND mode <> 'Passthrough' AND NOT packed_ok) THEN 'bad_timestamp' END
-       ]) AS t(reason)
-  WHERE reason IS NOT NULL
-)
 SELECT DISTINCT table_name, batch_index, CAST(record_pos AS INTEGER) AS record_pos, column_name, reason, raw_value
-FROM (SELECT * FROM count_failures UNION ALL SELECT * FROM value_failures)
+FROM (SELECT * EXCLUDE (received_at) FROM count_failures
+      UNION ALL SELECT * EXCLUDE (received_at) FROM value_failures)

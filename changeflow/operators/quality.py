@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from changeflow.functions import cleansing as R
 from changeflow.functions.sql import expr, lit
 from changeflow.operators import messages as M
-from changeflow.operators.annotate import accepted, keyed
+from changeflow.operators.annotate import keyed
 from changeflow.operators.decode import once_per_record
 
 UPSERT, DELETE = "UPSERT", "DELETE"
@@ -54,13 +54,15 @@ def reject_summary(rejects: DataFrame, messages: DataFrame) -> DataFrame:
         (F.col("records") / F.col("total_records")).cast("double").alias("share"))
 
 
-def _accepted_keyed(annotated: DataFrame) -> DataFrame:
-    return accepted(keyed(annotated))
+def _accepted_once(records: DataFrame, *columns: str) -> DataFrame:
+    """Accepted records, copies once: the copy that landed first decides."""
+    once = _once(records.where("complete"), *columns, "rejected")
+    return once.where(~F.col("rejected")).drop("rejected")
 
 
 def alpha_key_collisions(annotated: DataFrame) -> DataFrame:
     """Cleansed keys reached from several raw spellings, or holding NULL."""
-    once = _once(_accepted_keyed(annotated), "table_name", "raw_key", "clean_key")
+    once = _accepted_once(keyed(annotated), "table_name", "raw_key", "clean_key")
     per_key = once.groupBy("table_name", "clean_key").agg(
         F.count_distinct("raw_key").cast("int").alias("variants"),
         F.count("*").alias("records"))
@@ -72,7 +74,7 @@ def alpha_key_collisions(annotated: DataFrame) -> DataFrame:
 
 def key_changes(annotated: DataFrame) -> DataFrame:
     """Accepted changes of keyed tables, copies once, with landing time."""
-    once = _once(_accepted_keyed(annotated), "table_name", "clean_key", "change_type", "received_at")
+    once = _accepted_once(keyed(annotated), "table_name", "clean_key", "change_type", "received_at")
     return once.withColumnRenamed("batch_index", "_batch").withColumnRenamed("record_pos", "_pos")
 
 
@@ -144,7 +146,7 @@ def top_changed_keys(annotated: DataFrame, top: int = 10) -> DataFrame:
 
 def hourly_operation_mix(annotated: DataFrame) -> DataFrame:
     """Accepted changes per table, landing hour (UTC) and change type."""
-    once = _once(accepted(annotated), "table_name", "change_type", "received_at")
+    once = _accepted_once(annotated, "table_name", "change_type", "received_at")
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
     return (once.groupBy("table_name", hour.alias("hour"), "change_type")
             .agg(F.count("*").alias("records")))
@@ -181,11 +183,11 @@ def lag_percentiles(annotated: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
     first_packed = (f"filter(zip_with(fields, cols, (v, c) -> named_struct('v', v, 'rule', c.rule)), "
                     f"x -> x.rule = {lit(R.PACKED_TIMESTAMP)})")
-    withtime = accepted(annotated).select(
-        "batch_index", "record_pos", "table_name", "received_at",
+    withtime = annotated.where("complete").select(
+        "batch_index", "record_pos", "table_name", "received_at", "complete", "rejected",
         expr(f"get({first_packed}, 0).v", "change_text"),
         expr(f"size({first_packed}) > 0", "has_packed"))
-    once = _once(withtime.where("has_packed"), "table_name", "change_text", "received_at")
+    once = _accepted_once(withtime.where("has_packed"), "table_name", "change_text", "received_at")
     lag = expr(f"(unix_micros(received_at) - {R.packed_timestamp_micros('change_text')}) / 1000000.0")
     lags = once.select("table_name", lag.alias("lag")).where(F.col("lag").isNotNull())
     q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
