@@ -153,11 +153,15 @@ def hourly_operation_mix(annotated: DataFrame) -> DataFrame:
 
 
 def distinct_keys_estimate(annotated: DataFrame) -> DataFrame:
-    """Accepted records (exact) and distinct changed keys (estimate, 1%)."""
+    """Accepted records and distinct changed keys per keyed table.
+
+    The per-key aggregation already yields one row per key (with a map-side
+    partial stage), so counting its rows gives the exact number of keys at
+    no extra cost; no sketch is needed.
+    """
     per_key = changes_per_key(annotated)
     return per_key.groupBy("table_name").agg(
-        F.sum("changes").alias("records"),
-        F.approx_count_distinct(F.to_json("clean_key"), 0.01).alias("keys_estimate"))
+        F.sum("changes").alias("records"), F.count("*").alias("keys_estimate"))
 
 
 def batch_counts(annotated: DataFrame, messages: DataFrame, settings: DataFrame,
