@@ -43,7 +43,8 @@ REFERENCE_PARTS = {
     "date_kind_guard": RULES + ("date_kind_guard",),
     "reject_rows": RULES + ("reject_checks", "reject_rows"),
     "hourly_operation_mix": RULES + ("reject_checks", "hourly_operation_mix"),
-    "distinct_keys_estimate": RULES + ("reject_checks", "distinct_keys_estimate"),
+    "distinct_keys_estimate": RULES + ("reject_checks", "accepted_keys", "distinct_keys_estimate"),
+    "alpha_key_collisions": RULES + ("reject_checks", "accepted_keys", "alpha_key_collisions"),
 }
 
 
