@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import contamination, line_runs, packing, simhash, toxicity
+from changeflow.llm import contamination, embeddings, line_runs, packing, repeats, simhash, toxicity, url_rules, warc
+from changeflow.llm.staging import staging_folder
 
 TOXIC_FROM = 0.3
 
@@ -56,3 +57,38 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces with their places in training sequences."""
     return packing.packed_documents(table(spark, folder, "documents"), tokenizer_path())
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-equal embeddings."""
+    return embeddings.linked_vectors(table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as stored in WARC archives and read back from them."""
+    archives = staging_folder(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), archives)
+    return warc.stored_pages(warc.read_archives(spark, archives))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats an earlier 100-byte string, and a digest of the rest."""
+    cut = repeats.without_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return cut.select("doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every page's URL by :data:`URL_RULES` and its aliases."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, action string")
+    return url_rules.judged_urls(table(spark, folder, "pages"), rules)
