@@ -190,7 +190,7 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                        .select(*PLACE, "windows", "later", F.when(F.col("ambiguous"), F.col("anchor")).alias("anchor")), "stretches")
     bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
     words = (stretches.where("anchor is not null").select(F.shiftright(bit, 6).alias("word"), bit.bitwiseAND(63).cast("int").alias("bit"))
-             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toPandas())
+             .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow().to_pandas())
     ambiguous = np.zeros(1 << FILTER_BITS - 6, "<u8")
     ambiguous[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view("<u8")
     found = stretches.where("later")

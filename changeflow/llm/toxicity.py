@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
@@ -27,8 +28,8 @@ from pyspark.sql import types as T
 
 DISCOUNT = 0.75
 BACKOFF_WEIGHT = 5.0
-LEAST_DOCUMENTS = 3  # rarer beginnings of words are left to the shared counts
-SAMPLE_PER_CLASS = 10_000  # labelled documents of each class that are read at most
+LEAST_DOCUMENTS = 5  # rarer beginnings of words are left to the shared counts
+SAMPLE_PER_CLASS = 3_000  # labelled documents of each class that are read at most
 PASSAGE_WORDS = 10
 REMEMBERED_WORDS = 300_000
 EDGE = ".,;:!?\"'()[]"
@@ -49,7 +50,7 @@ def labelled_sample(labels: DataFrame, id_col: str, label_col: str, per_class: i
     return parts[0].unionByName(parts[1]).withColumn("_calibrate", F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(4)) == 0)
 
 
-def beginning_counts(texts: DataFrame) -> list:
+def beginning_counts(texts: DataFrame) -> pd.DataFrame:
     """Documents of each class by the words they hold, for every beginning of a word that is not too rare.
 
     A beginning counts once for each word that has it; calibration rows are counted apart.
@@ -63,13 +64,14 @@ def beginning_counts(texts: DataFrame) -> list:
     marked = F.concat("word", F.lit(END))
     parts = F.explode(F.transform(F.sequence(F.lit(0), F.length(marked)), lambda end: F.substring(marked, F.lit(1), end)))
     return (words.select(parts.alias("part"), *ones).groupBy("part").agg(*(F.sum(k).alias(k) for k in ones))
-            .where(sum(F.col(k) for k in ones) >= LEAST_DOCUMENTS).collect())
+            .where(sum(F.col(k) for k in ones) >= LEAST_DOCUMENTS).toArrow().to_pandas())
 
 
-def beginnings(rows: list, held: bool) -> dict[str, tuple[int, int]]:
+def beginnings(counts: pd.DataFrame, held: bool) -> dict[str, tuple[int, int]]:
     """Counts (toxic, ordinary) by beginning of a word, with or without the calibration rows."""
-    counts = {r["part"]: (r["toxic"] + held * r["toxic_held"], r["ordinary"] + held * r["ordinary_held"]) for r in rows}
-    return {part: n for part, n in counts.items() if sum(n) >= LEAST_DOCUMENTS}
+    toxic, ordinary = (counts[c] + held * counts[f"{c}_held"] for c in ("toxic", "ordinary"))
+    often = toxic + ordinary >= LEAST_DOCUMENTS
+    return dict(zip(counts["part"][often], zip(toxic[often], ordinary[often], strict=True), strict=True))
 
 
 def log_ratios(counts: dict[str, tuple[int, int]], shared: dict[str, int]) -> dict[str, float]:
@@ -116,9 +118,10 @@ def shared_counts(texts: DataFrame, parts: set[str]) -> dict[str, int]:
                                           "n": pa.array(deepest.values(), pa.int64())})
 
     totals: Counter = Counter()
-    for row in texts.mapInArrow(count, "part string, n long").groupBy("part").agg(F.sum("n").alias("n")).collect():
-        for end in range(len(row["part"]) + 1):
-            totals[row["part"][:end]] += row["n"]
+    found = texts.mapInArrow(count, "part string, n long").groupBy("part").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    for part, n in zip(found["part"], found["n"], strict=True):
+        for end in range(len(part) + 1):
+            totals[part[:end]] += n
     return totals
 
 
@@ -177,8 +180,8 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(*columns, F.col(text_col).alias("_text"))
     sample = labelled_sample(labels, id_col, label_col, per_class)
     read = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(sample), "_id")
-    rows = beginning_counts(read)
-    fit, full = beginnings(rows, held=False), beginnings(rows, held=True)
+    counts = beginning_counts(read)
+    fit, full = beginnings(counts, held=False), beginnings(counts, held=True)
     if not (any(t for t, _ in fit.values()) and any(o for _, o in fit.values())):
         return docs.select(*columns, F.lit(0.0).alias(score_col))
     shared = shared_counts(texts.select("_text"), set(full) | set(fit))
