@@ -29,7 +29,8 @@ WINDOW = 100  # bytes; a repeat is at least this long
 ANCHOR = 32  # bytes
 BLOCK = 1 << 20  # bytes whose hashes are held at once
 SORTED_AT_ONCE = 1 << 20
-FILTER_BITS = 27  # the filter of ambiguous anchors takes 16 MB whatever the input's size
+FILTER_BITS = 27  # the filter of ambiguous stretches takes 16 MB whatever the input's size
+FILTER_MASK = (1 << FILTER_BITS) - 1
 POSITION_BITS = 22  # enough for a block and a window
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], "<u8")
 ROWS = "anchor long, content long, doc long, version int, start long, windows int, settled boolean"
@@ -140,7 +141,9 @@ def _sorted_parts(choose: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
         for batch in batches:
             for data, ends, docs, versions, shift in _blocks(batch):
-                anchor, content, start, windows = choose(*_stretches(data, ends))
+                found = _stretches(data, ends)
+                text = np.searchsorted(ends, found[2], "right")
+                anchor, content, start, windows = choose(*found, (docs[text], found[2] + shift[text]))
                 text = np.searchsorted(ends, start, "right")
                 held.append({"anchor": anchor, "content": content, "doc": docs[text], "version": versions[text],
                              "start": start + shift[text], "windows": windows})
@@ -153,14 +156,14 @@ def _sorted_parts(choose: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return of
 
 
-def _stretch_rows(anchor, content, start, windows, whole):
+def _stretch_rows(anchor, content, start, windows, whole, place):
     return anchor, content, start, windows
 
 
 def _window_rows(filter_words) -> Callable:
-    """Single windows of the stretches whose anchor is in the filter."""
-    def of(anchor, content, start, windows, whole):
-        bit = anchor >> np.uint64(64 - FILTER_BITS)
+    """Single windows of the stretches whose place is in the filter."""
+    def of(anchor, content, start, windows, whole, place):
+        bit = ((place[0] & FILTER_MASK) * 40503 + place[1] & FILTER_MASK).astype("<u8")
         wanted = (filter_words.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
         windows = windows[wanted]
         first = np.repeat(start[wanted] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
@@ -187,9 +190,10 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.hash(text_col).alias("version"), text_col)
     stretches = staged(_with_repeats(texts.mapInArrow(_sorted_parts(_stretch_rows), ROWS)).where("later or ambiguous")
-                       .select(*PLACE, "windows", "later", F.when(F.col("ambiguous"), F.col("anchor")).alias("anchor")), "stretches")
-    bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = (stretches.where("anchor is not null").select(F.shiftright(bit, 6).alias("word"), bit.bitwiseAND(63).cast("int").alias("bit"))
+                       .select(*PLACE, "windows", "later"), "stretches")
+    # A stretch that is settled needs no closer look; what else was kept is ambiguous.
+    bit = (F.col("doc").bitwiseAND(FILTER_MASK) * 40503 + F.col("start")).bitwiseAND(FILTER_MASK)
+    words = (stretches.where("not later").select(F.shiftright(bit, 6).alias("word"), bit.bitwiseAND(63).cast("int").alias("bit"))
              .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow().to_pandas())
     ambiguous = np.zeros(1 << FILTER_BITS - 6, "<u8")
     ambiguous[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view("<u8")
