@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,11 +28,12 @@ END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES_PER_PARTITION = 50_000
 ROUNDS = 3
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 400_000
+TEXTS_AT_ONCE = 256
 
 
 class ChunkEncoder(dict):
-    """Ids of texts as little-endian 32-bit bytes, remembering those of frequent chunks.
+    """Ids of texts as bytes of 32-bit integers, remembering those of frequent chunks.
 
     The tokenizer never joins a space to what stands before it, so a text can
     be encoded in chunks that begin at single spaces. Where white space meets
@@ -45,26 +47,24 @@ class ChunkEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def learn(self, chunks: set[str]) -> None:
-        new = [c for c in chunks if c not in self]
-        if len(self) + len(new) > REMEMBERED_CHUNKS:
+        """Remember the chunks that can stand alone."""
+        if len(self) > REMEMBERED_CHUNKS:
             self.clear()
-            new = list(chunks)
-        for chunk, found in zip(new, self.tokenizer.encode_batch([" " + c for c in new], add_special_tokens=False), strict=True):
-            self[chunk] = np.array(found.ids, "<u4").tobytes()
+        new = [c for c in chunks if c not in self and c and not c[0].isspace() and not c[-1].isspace()]
+        for chunk, found in zip(new, self.tokenizer.encode_batch_fast([" " + c for c in new], add_special_tokens=False), strict=True):
+            self[chunk] = array("I", found.ids).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            first, *rest = text.split(" ")
-            chunks = set(rest)
-            if not rest or first[-1:].isspace() or any(c[:1].isspace() or c[-1:].isspace() or not c for c in chunks):
-                yield self.whole(text)
-                continue
-            if not chunks <= self.keys():
-                self.learn(chunks)
-            yield (self.whole(first) if first else b"") + b"".join(map(self.__getitem__, rest))
+        for begin in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts[begin:begin + TEXTS_AT_ONCE]
+            split = [text.split(" ") for text in some]
+            self.learn(set().union(*(chunks[1:] for chunks in split)))
+            for text, (first, *rest) in zip(some, split, strict=True):
+                alone = not first[-1:].isspace() and all(map(self.__contains__, rest))
+                yield self.whole(first) + b"".join(map(self.__getitem__, rest)) if alone else self.whole(text)
 
 
 _ENCODERS: dict[str, ChunkEncoder] = {}
