@@ -32,12 +32,13 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .select("doc", "version", "line", "x.*"))
 
 
-PLACE = F.struct("doc", "version", "line")
+def _place() -> Column:
+    return F.struct("doc", "version", "line")
 
 
 def _repeated(rows: DataFrame, *key: str) -> DataFrame:
     """``key`` and its first place, where it stands in two places or more."""
-    return (rows.groupBy(*key).agg(F.min(PLACE).alias("first"), F.max(PLACE).alias("last"))
+    return (rows.groupBy(*key).agg(F.min(_place()).alias("first"), F.max(_place()).alias("last"))
             .where("first < last").drop("last"))
 
 
@@ -76,7 +77,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lines = staged(_lines(docs, id_col, text_col), "lines")
     runs = staged(_named_runs(lines.join(_repeated(lines, "name").select("name"), "name"), min_words), "runs")
     key = ["length", "words", "head", "tail"]
-    later = runs.join(_repeated(runs, *key), key).where(PLACE > F.col("first"))
+    later = runs.join(_repeated(runs, *key), key).where(_place() > F.col("first"))
     order = Window.partitionBy("doc", "version").orderBy("line")
     opens = F.coalesce(F.col("line") > F.lag("stop").over(order) + 1, F.lit(True)).cast("int")
     return (later.select("doc", "version", "line", "stop").distinct().withColumn("opens", opens)

@@ -151,7 +151,7 @@ def _sorted_parts(choose: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 if rows > SORTED_AT_ONCE:
                     yield settle()
                     held, rows = [], 0
-        if held:
+        if rows:
             yield settle()
     return of
 
