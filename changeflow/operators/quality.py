@@ -192,7 +192,7 @@ def lag_percentiles(annotated: DataFrame, accuracy: int = 10_000) -> DataFrame:
         expr(f"get({first_packed}, 0).v", "change_text"),
         expr(f"size({first_packed}) > 0", "has_packed"))
     once = _accepted_once(withtime.where("has_packed"), "table_name", "change_text", "received_at")
-    lag = expr(f"(unix_micros(received_at) - {R.packed_timestamp_micros('change_text')}) / 1000000.0")
+    lag = expr(f"(unix_micros(received_at) - {R.packed_timestamp_micros('change_text')}) / 1e6D")
     lags = once.select("table_name", lag.alias("lag")).where(F.col("lag").isNotNull())
     q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
     return (lags.groupBy("table_name").agg(F.count("*").alias("n"), q.alias("q"))

@@ -94,22 +94,22 @@ def _state_versions(store: TargetStore, root: str) -> list[int]:
 
 
 def apply_batch(messages: DataFrame, plans: DataFrame, specs: dict[str, TableSpec], store: TargetStore,
-                records_path: str, quarantine: str, epoch: int, state_root: str | None = None) -> None:
+                records_path: str, quarantine: str, state_root: str | None = None) -> None:
     """Apply one batch of messages of any tables to their targets.
 
     The batch's annotated records are staged; rejects go to the quarantine;
-    accepted changes are merged into the multi-table state (version
-    ``epoch + 1``), and only the targets of tables the batch touched get a
-    new version. Re-running an epoch rewrites the same versions and folders.
+    accepted changes are merged with the latest multi-table state into its next
+    version, and only the targets of tables the batch touched get a new version.
+    Merging a batch again changes nothing.
     """
     spark = messages.sparkSession
     state_root = state_root or f"{records_path.rsplit('/', 2)[0]}/state"
-    version = epoch + 1
     stage_records(messages, plans, records_path)
     staged = spark.read.parquet(records_path)
     write_quarantine(Q.reject_rows(staged), quarantine)
     changes = accepted_rows(staged)
-    earlier = [v for v in _state_versions(store, state_root) if v < version]
+    earlier = _state_versions(store, state_root)
+    version = earlier[-1] + 1 if earlier else 1
     prior = spark.read.parquet(f"{state_root}/v={earlier[-1]:08d}") if earlier else None
     state_path = f"{state_root}/v={version:08d}"
     merged_state(prior, changes).write.mode("overwrite").partitionBy("table_name").parquet(state_path)
@@ -121,7 +121,7 @@ def apply_batch(messages: DataFrame, plans: DataFrame, specs: dict[str, TableSpe
         name = spec.table_name
         if spec.keys:
             rows = typed_from_clean(state.where(F.col("table_name") == name), spec)
-            store.write_version(rows.select(*state_schema(spec).fieldNames()), spec, version=version)
+            store.write_version(rows.select(*state_schema(spec).fieldNames()), spec)
         else:
             mine = changes.where((F.col("table_name") == name) & F.col("keyless"))
             rows = typed_from_clean(mine.groupBy("_batch", "_pos").agg(
@@ -172,7 +172,7 @@ def replicate_all(messages: DataFrame, fields: DataFrame, dictionary: DataFrame,
     spark = messages.sparkSession
     plans = table_plans_for(fields, dictionary, settings)
     specs = replicable_specs(fields, dictionary, settings)
-    apply_batch(messages, plans, specs, store, f"{staging}/records/epoch=0", quarantine, 0,
+    apply_batch(messages, plans, specs, store, f"{staging}/records/epoch=0", quarantine,
                 f"{staging}/state")
     return outcome_report(spark, settings, plans, specs, store, f"{staging}/records")
 

@@ -4,10 +4,9 @@ Replication state lives in the target tables themselves (every key's last
 change with its order columns and delete marker), so the stream needs no
 state store and no watermark: each micro-batch is merged into the stored
 state by send order, which makes late, replayed and duplicated messages
-harmless. A micro-batch writes the table version numbered after its epoch;
-an epoch whose version is already complete is skipped on replay, and a
-failed write fails the micro-batch, so a restart from the checkpoint neither
-loses nor doubles changes.
+harmless. Each micro-batch writes the next free version on top of the latest
+one, so batch loads, backfills and streams can follow each other on one target.
+A failed write fails the micro-batch, and a restart merges it again.
 """
 
 from __future__ import annotations
@@ -32,18 +31,20 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
 
 def replicate_stream(messages: DataFrame, spec: TableSpec, store: TargetStore, checkpoint: str,
                      quarantine: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Continuously replicate one table from a message stream into ``store``."""
+    """Continuously replicate one table from a message stream into ``store``.
+
+    Each micro-batch is merged with the latest state, whoever wrote it, into the
+    next free version. Merging a change twice changes nothing, so a repeated
+    micro-batch is harmless. Markers and empty messages write nothing.
+    """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        version = epoch + 1
-        if version in store.versions(spec):
-            return
-        mine = batch.where(F.col("table_name") == spec.table_name)
+        mine = batch.where((F.col("table_name") == spec.table_name) & (F.col("kind") != "Element") & (F.col("body") != ""))
         if mine.isEmpty():
             return
         mine = mine.persist()
         try:
-            REP.replicate(mine, spec, store, quarantine=quarantine, incremental=True, version=version)
+            REP.replicate(mine, spec, store, quarantine=quarantine, incremental=True)
         finally:
             mine.unpersist()
 
@@ -60,7 +61,7 @@ def replicate_all_stream(messages: DataFrame, fields: DataFrame, dictionary: Dat
     def apply(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        RA.apply_batch(batch, plans, specs, store, f"{staging}/records/epoch={epoch}", quarantine, epoch,
+        RA.apply_batch(batch, plans, specs, store, f"{staging}/records/epoch={epoch}", quarantine,
                        f"{staging}/state")
 
     return _run(messages.writeStream.foreachBatch(apply), checkpoint, available_now)

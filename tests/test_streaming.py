@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from compare import normalized
 from changeflow.jobs import replication
 from changeflow.operators import metering as MT
+from changeflow.operators import replicate as REP
 from changeflow.plans.spec import collect_spec
 from changeflow.sources.tables import Landing, read_messages
 from changeflow.sources.targets import TargetStore
@@ -69,3 +70,34 @@ def test_running_throughput_equals_batch_totals(spark, data_root):
     batch = MT.traffic_totals(landing.messages).agg(F.sum("records").alias("r"), F.sum("kib").alias("k")).first()
     assert totals.records == batch.r
     assert abs(totals.kib - batch.k) < 1e-6
+
+
+def test_batch_load_stream_and_backfill_equal_full_replay(spark, data_root):
+    source = os.path.join(data_root, "sf0.01")
+    work = tempfile.mkdtemp(prefix="handover-test-")
+    parts = land_in_parts(spark, source, work, 4)
+    landing = Landing(spark, source)
+    spec = collect_spec(landing.fields, landing.dictionary, landing.settings, replication.TU_HEAD)
+    store = TargetStore(spark, os.path.join(work, "warehouse"))
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+
+    def stream():
+        messages = read_messages(spark, inbox, streaming=True, max_files_per_trigger=1)
+        ST.replicate_stream(messages, spec, store, os.path.join(work, "checkpoint")).awaitTermination()
+
+    REP.replicate(read_messages(spark, parts[1]), spec, store, incremental=True)
+    release(parts[2], inbox, 2)
+    stream()
+    REP.replicate(read_messages(spark, parts[0]), spec, store, incremental=True)
+    release(parts[3], inbox, 3)
+    stream()
+    current, replay = store.read_current(spec), replication.replicate_tu_head(spark, source)
+    assert normalized(current.collect(), current.columns) == normalized(replay.collect(), replay.columns)
+
+    versions = store.versions(spec)
+    markers = landing.messages.where("kind = 'Element'").coalesce(1)
+    markers.write.parquet(os.path.join(work, "markers"))
+    release(os.path.join(work, "markers"), inbox, 4)
+    stream()
+    assert store.versions(spec) == versions
