@@ -11,8 +11,8 @@ fewer, fresh partitions.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,48 +26,59 @@ from changeflow.llm.staging import staged
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SPACE = "\u0120"  # how the vocabulary spells a space
 PIECES_PER_PARTITION = 50_000
 ROUNDS = 3
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_PARTS = 400_000
+PART = re.compile(r" ?[^\W_]+|[\W_]+?(?= [^\W_])|[\W_]+[^\W_]*")
 TEXTS_AT_ONCE = 256
 
 
-class ChunkEncoder(dict):
-    """Ids of texts as bytes of 32-bit integers, remembering those of frequent chunks.
+class PartEncoder:
+    """Ids of texts as bytes of 32-bit integers, remembering those of frequent parts.
 
-    The tokenizer never joins a space to what stands before it, so a text can
-    be encoded in chunks that begin at single spaces. Where white space meets
-    at such a place, the text is encoded as a whole.
+    The tokenizer never joins a letter or digit to another character behind it,
+    nor a word's own space to what stands before it, so a text can be encoded in
+    parts that begin or end there. Only special tokens could be torn apart: a
+    text that holds one is encoded as a whole.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-
-    def whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def learn(self, chunks: set[str]) -> None:
-        """Remember the chunks that can stand alone."""
-        if len(self) > REMEMBERED_CHUNKS:
-            self.clear()
-        new = [c for c in chunks if c not in self and c and not c[0].isspace() and not c[-1].isspace()]
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast([" " + c for c in new], add_special_tokens=False), strict=True):
-            self[chunk] = array("I", found.ids).tobytes()
+        self.special = [str(token) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, parts: set[str]) -> None:
+        if len(self.known) > REMEMBERED_PARTS:
+            self.known.clear()
+        new = parts.difference(self.known)
+        # Words behind one space each are encoded as one text, which is faster; their first ids tell them apart.
+        words = [p for p in new if p[0] == " " and p[1:].isalnum()]
+        if words:
+            ids, = self.ids(["".join(words)])
+            begins = (4 * np.flatnonzero(self.opens_word[np.frombuffer(ids, "<u4")])).tolist()
+            self.known.update(zip(words, map(ids.__getitem__, map(slice, begins, [*begins[1:], len(ids)])), strict=True))
+        others = list(new.difference(words))
+        self.known.update(zip(others, self.ids(others), strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for begin in range(0, len(texts), TEXTS_AT_ONCE):
             some = texts[begin:begin + TEXTS_AT_ONCE]
-            split = [text.split(" ") for text in some]
-            self.learn(set().union(*(chunks[1:] for chunks in split)))
-            for text, (first, *rest) in zip(some, split, strict=True):
-                alone = not first[-1:].isspace() and all(map(self.__contains__, rest))
-                yield self.whole(first) + b"".join(map(self.__getitem__, rest)) if alone else self.whole(text)
+            split = [None if any(s in text for s in self.special) else PART.findall(text) for text in some]
+            self.learn(set().union(*(parts for parts in split if parts)))
+            for text, parts in zip(some, split, strict=True):
+                yield self.ids([text])[0] if parts is None else b"".join(map(self.known.__getitem__, parts))
 
 
-_ENCODERS: dict[str, ChunkEncoder] = {}
+_ENCODERS: dict[str, PartEncoder] = {}
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -79,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     count as empty: one piece that holds the end mark alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.get(tokenizer_path) or _ENCODERS.setdefault(tokenizer_path, ChunkEncoder(tokenizer_path))
+        encoder = _ENCODERS.get(tokenizer_path) or _ENCODERS.setdefault(tokenizer_path, PartEncoder(tokenizer_path))
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows, row = [], []

@@ -90,7 +90,7 @@ def test_contained_items(spark, docs):
 def test_packing_round_trip(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     pieces = packing.packed_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), path).toPandas()
-    tokenizer = packing.ChunkEncoder(path).tokenizer
+    tokenizer = packing.PartEncoder(path).tokenizer
     for row in docs.where("doc_id is not null").collect():
         own = pieces[pieces.doc_id == row["doc_id"]].sort_values("piece")
         assert own.length.sum() == len(tokenizer.encode(row["text"] or "", add_special_tokens=False).ids) + 1
@@ -99,6 +99,15 @@ def test_packing_round_trip(docs):
         assert list(sequence.offset) == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() <= 2048
 
 
+def test_parts_encode_like_whole_texts():
+    encoder = packing.PartEncoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    pieces = ["a", "b ", " ", "\n", "\t", "é", "e\u0301", "\u00a0", "\u3000", "\x1c", "\x85", "<|endoftext|>", "'s", "'", "1", "²", "…", "_", "中", "  "]
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(5000)]
+    expected = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(encoder.encode(texts)) == expected
+
+
 def test_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(1)
     for _ in range(50):
