@@ -33,7 +33,7 @@ FILTER_BITS = 27  # the filter of ambiguous stretches takes 16 MB whatever the i
 FILTER_MASK = (1 << FILTER_BITS) - 1
 POSITION_BITS = 22  # enough for a block and a window
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], "<u8")
-ROWS = "anchor long, content long, doc long, version int, start long, windows int, settled boolean"
+PLACED = "anchor long, doc long, version int, start long, windows int, settled boolean"
 PLACE = ["doc", "version", "start"]
 
 
@@ -105,8 +105,20 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         row = stop
 
 
-def _first_of_each(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Settle all but the first place of equal contents; join neighbouring settled rows."""
+def _runs(rows: dict[str, np.ndarray], *same: str) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """``rows`` in order of place, and where runs of rows begin that follow each other and are equal in ``same``."""
+    order = np.lexsort([rows[c] for c in ("start", "version", "doc")])
+    rows = {c: v[order] for c, v in rows.items()}
+    follows = np.logical_and.reduce([rows["start"][1:] == (rows["start"] + rows["windows"])[:-1],
+                                     *(rows[c][1:] == rows[c][:-1] for c in ("doc", "version", *same))])
+    return rows, np.flatnonzero(np.concatenate([[True], ~follows])[:len(order)])
+
+
+def _first_of_each(rows: dict[str, np.ndarray], listed: bool) -> pa.RecordBatch:
+    """Settle all but the first place of equal contents; join neighbouring settled rows.
+
+    If ``listed``, neighbouring windows with the same anchor share a row that lists their contents.
+    """
     order = np.lexsort([rows[c] for c in ("start", "version", "doc", "content", "anchor")])
     rows = {c: v[order] for c, v in rows.items()}
     same = lambda *columns: np.logical_and.reduce([rows[c][1:] == rows[c][:-1] for c in columns])
@@ -115,29 +127,32 @@ def _first_of_each(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
     leader = np.maximum.accumulate(np.where(repeat, 0, np.arange(len(repeat))))
     own = np.logical_and.reduce([rows[c] == rows[c][leader] for c in PLACE])
     later = repeat & ~own & ~again
-    settled = {c: v[later] for c, v in rows.items()}
-    order = np.lexsort([settled[c] for c in ("start", "version", "doc")])
-    settled = {c: v[order] for c, v in settled.items()}
+    settled, opens = _runs({c: v[later] for c, v in rows.items()})
     stop = settled["start"] + settled["windows"]
-    opens = np.flatnonzero(np.concatenate([[True], (settled["start"][1:] != stop[:-1]) | (settled["doc"][1:] != settled["doc"][:-1])
-                                           | (settled["version"][1:] != settled["version"][:-1])])) if len(stop) else np.zeros(0, int)
     joined = {c: v[opens] for c, v in settled.items()}
     if len(opens):
         joined["windows"] = stop[np.append(opens[1:], len(stop)) - 1] - joined["start"]
-    columns = {c: np.concatenate([v[~repeat], joined[c]]) for c, v in rows.items()}
+    firsts = {c: v[~repeat] for c, v in rows.items()}
+    if listed:
+        firsts, opens = _runs(firsts, "anchor")
+        ends = np.concatenate([opens, np.full(len(joined["doc"]) + 1, len(firsts["doc"]))]).astype(np.int32)
+        content = pa.ListArray.from_arrays(pa.array(ends), pa.array(firsts["content"].view("<i8")))
+        firsts = {c: v[opens] for c, v in firsts.items()}
+    columns = {c: np.concatenate([v, joined[c]]) for c, v in firsts.items()}
     return pa.RecordBatch.from_pydict({
-        "anchor": columns["anchor"].view("<i8"), "content": columns["content"].view("<i8"), "doc": columns["doc"],
-        "version": columns["version"].astype(np.int32), "start": columns["start"], "windows": columns["windows"].astype(np.int32),
-        "settled": np.arange(len(columns["doc"])) >= (~repeat).sum()})
+        "anchor": columns["anchor"].view("<i8"), "doc": columns["doc"], "version": columns["version"].astype(np.int32),
+        "start": columns["start"], "windows": columns["windows"].astype(np.int32),
+        "settled": np.arange(len(columns["doc"])) >= len(firsts["doc"]),
+        "content": content if listed else columns["content"].view("<i8")})
 
 
-def _sorted_parts(choose: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _sorted_parts(choose: Callable, listed: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Collect what ``choose`` makes of each block and let equal contents of a task meet before the shuffle."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
 
         def settle() -> pa.RecordBatch:
-            return _first_of_each({c: np.concatenate([h[c] for h in held]) for c in held[0]})
+            return _first_of_each({c: np.concatenate([h[c] for h in held]) for c in held[0]}, listed)
 
         for batch in batches:
             for data, ends, docs, versions, shift in _blocks(batch):
@@ -168,17 +183,20 @@ def _window_rows(filter_words) -> Callable:
         windows = windows[wanted]
         first = np.repeat(start[wanted] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
         head, tail = whole[first], whole[first + WINDOW - 64]
-        return _mixed(head, tail), _mixed(tail, head), first, np.ones(len(first), np.int64)
+        return np.repeat(anchor[wanted], windows), _mixed(head, tail), first, np.ones(len(first), np.int64)
     return of
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Settle what has an equal content at an earlier place anywhere; tell which anchors have several contents."""
+    """Settle what has an equal content at an earlier place anywhere; tell which anchors have several contents.
+
+    Rows with the same anchor are in one partition already.
+    """
     equal = Window.partitionBy("anchor", "content", "settled")
     near = Window.partitionBy("anchor")
     first = F.min(F.struct(*PLACE)).over(equal)
     open_content = F.when(~F.col("settled"), F.col("content"))
-    return (rows.repartition("anchor").withColumn("later", F.col("settled") | (F.struct(*PLACE) > first))
+    return (rows.withColumn("later", F.col("settled") | (F.struct(*PLACE) > first))
             .withColumn("ambiguous", ~F.col("settled") & (F.min(open_content).over(near) < F.max(open_content).over(near))))
 
 
@@ -189,7 +207,8 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.hash(text_col).alias("version"), text_col)
-    stretches = staged(_with_repeats(texts.mapInArrow(_sorted_parts(_stretch_rows), ROWS)).where("later or ambiguous")
+    sorted_texts = texts.mapInArrow(_sorted_parts(_stretch_rows, listed=False), f"{PLACED}, content long")
+    stretches = staged(_with_repeats(sorted_texts.repartition("anchor")).where("later or ambiguous")
                        .select(*PLACE, "windows", "later"), "stretches")
     # A stretch that is settled needs no closer look; what else was kept is ambiguous.
     bit = (F.col("doc").bitwiseAND(FILTER_MASK) * 40503 + F.col("start")).bitwiseAND(FILTER_MASK)
@@ -200,7 +219,11 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = stretches.where("later")
     if len(words):
         shared = docs.sparkSession.sparkContext.broadcast(ambiguous)
-        windows = _with_repeats(texts.mapInArrow(_sorted_parts(_window_rows(shared)), ROWS)).where("later")
+        listed = texts.mapInArrow(_sorted_parts(_window_rows(shared), listed=True), f"{PLACED}, content array<long>")
+        single = (listed.repartition("anchor").select("*", F.posexplode_outer("content").alias("i", "one"))
+                  .select("anchor", "doc", "version", (F.col("start") + F.when(F.col("settled"), 0).otherwise(F.col("i"))).alias("start"),
+                          "windows", "settled", F.col("one").alias("content")))
+        windows = _with_repeats(single).where("later")
         found = found.unionByName(windows, allowMissingColumns=True)
     return found.select(*PLACE, "windows")
 
