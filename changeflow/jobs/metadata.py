@@ -60,14 +60,13 @@ def alpha_field_list(spark: SparkSession, landing_dir: str) -> DataFrame:
 def create_target_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Derive every target schema and create the tables that do not exist.
 
-    Tables whose names collide after sanitising are not created (creating
-    them raises); their columns are still reported.
+    Raises if two columns of a table have the same name after sanitising.
     """
     land = Landing(prepare(spark), landing_dir)
     columns = CAT.target_columns(land.fields, land.dictionary, land.settings)
     store = TargetStore(spark, f"{run_folder(spark, 'create_target_tables')}/warehouse")
     for spec in collect_specs(land.fields, land.dictionary, land.settings).values():
-        if spec.complete and len(set(spec.target_names)) == len(spec.target_names):
+        if spec.complete:
             store.ensure_table(spec)
     return columns.select("table_name", "target_table", F.col("position").cast("int").alias("position"),
                           "column_name", "target_type", F.col("max_length").cast("int").alias("max_length"),

@@ -19,7 +19,7 @@ from changeflow.operators import replicate_all as RA
 from changeflow.plans.spec import TableSpec, collect_spec
 from changeflow.session import prepare, run_folder
 from changeflow.sources.tables import Landing
-from changeflow.sources.targets import TargetStore, append_changelog, read_changelog, write_quarantine
+from changeflow.sources.targets import TargetStore, append_changelog, read_changelog, read_quarantine, write_quarantine
 
 TU_HEAD = "/NRD/TU_HEAD"
 ORDER_HEADERS = "ZSD_ORD_HDR"
@@ -170,6 +170,24 @@ def replicate_all_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
                             TargetStore(spark, f"{run}/warehouse"), f"{run}/quarantine", f"{run}/staging")
 
 
+def quarantine_table(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The quarantine that replicating all tables leaves, after a second run over the same messages."""
+    landing = Landing(prepare(spark), landing_dir)
+    run = run_folder(spark, "quarantine_table")
+    for _ in range(2):
+        RA.replicate_all(landing.messages, landing.fields, landing.dictionary, landing.settings,
+                         TargetStore(spark, f"{run}/warehouse"), f"{run}/quarantine", f"{run}/staging")
+    return read_quarantine(spark, f"{run}/quarantine")
+
+
+def cleansed_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Publish cleansed messages with their options and field lists, and read the feed back."""
+    landing = Landing(prepare(spark), landing_dir)
+    feed = f"{run_folder(spark, 'cleansed_feed')}/feed"
+    RA.cleansed_feed(landing.messages, landing.fields, landing.dictionary, landing.settings).write.parquet(feed)
+    return spark.read.parquet(feed)
+
+
 def cleanse_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every message of a configured table with its body cleansed and re-encoded."""
     landing = Landing(prepare(spark), landing_dir)

@@ -29,7 +29,7 @@ def change_order() -> F.Column:
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The last change of every key, deletes included (K1).
+    """The last change of every key, deletes included.
 
     Input columns: the keys, payload columns, ``_batch``, ``_pos``,
     ``_received`` and ``change_type``. Output: the same columns, one row per key.
@@ -46,7 +46,7 @@ def live_rows(latest: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def apply_changes(state: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """New state from stored state plus newly landed changes (K2).
+    """New state from stored state plus newly landed changes.
 
     State rows keep their order columns and delete markers, so an older change
     landing late never overrides a newer one and a replayed message changes

@@ -1,4 +1,4 @@
-"""Packing records into size-capped chunks for a size-limited sink (S8).
+"""Packing records into size-capped chunks for a size-limited sink.
 
 Greedy packing is sequential within a source batch: a record joins the open
 chunk if the chunk stays within the cap, else it opens the next chunk; a

@@ -1,4 +1,4 @@
-"""Replication of a source table from landed messages into its target (K3).
+"""Replication of a source table from landed messages into its target.
 
 The initial load and every later delta take the same path:
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions import cleansing as R
@@ -23,6 +23,7 @@ from changeflow.operators import changes as CH
 from changeflow.operators import messages as M
 from changeflow.operators import quality as Q
 from changeflow.operators.decode import decode_records
+from changeflow.plans import catalog as CAT
 from changeflow.plans.bounded import bounded_broadcast
 from changeflow.plans.spec import TableSpec, collect_specs
 from changeflow.sources.targets import TargetStore, state_schema, write_quarantine
@@ -38,10 +39,11 @@ def table_plans_for(fields: DataFrame, dictionary: DataFrame, settings: DataFram
 
 
 def replicable_specs(fields: DataFrame, dictionary: DataFrame, settings: DataFrame) -> dict[str, TableSpec]:
-    """Specs of tables that can be replicated: complete metadata, unique names."""
-    specs = collect_specs(fields, dictionary, settings)
-    return {name: spec for name, spec in specs.items()
-            if spec.complete and len(set(spec.target_names)) == len(spec.target_names)}
+    """Specs of the tables with complete metadata; raises if column names of one collide."""
+    specs = {name: spec for name, spec in collect_specs(fields, dictionary, settings).items() if spec.complete}
+    for spec in specs.values():
+        spec.check_names()
+    return specs
 
 
 def stage_records(messages: DataFrame, plans: DataFrame, path: str) -> None:
@@ -211,6 +213,30 @@ def cleanse_messages(messages: DataFrame, fields: DataFrame, dictionary: DataFra
         .cast("int").alias("dropped_records"))
 
 
+def cleansed_feed(messages: DataFrame, fields: DataFrame, dictionary: DataFrame, settings: DataFrame) -> DataFrame:
+    """Cleansed messages with all that a separate writer needs to type them.
+
+    Each carries the options it was cleansed with and, unless it is a marker,
+    the names and kinds of its body's fields in order; kind ``Z`` marks epoch
+    microseconds. Copies of a message share the earliest landing time as
+    ``INSERT_TS``. Data messages of tables with incomplete metadata are left
+    out, since their fields cannot be described.
+    """
+    copies = Window.partitionBy("table_name", "batch_index")
+    landed = messages.withColumn("received_at", F.min("received_at").over(copies))
+    listed = F.sort_array(F.collect_list(F.struct("position", "field_name", "kind_out")))
+    described = (CAT.column_plan(fields, dictionary, settings).groupBy("table_name")
+                 .agg(F.bool_and("complete").alias("complete"), listed.alias("columns")))
+    options = settings.select("table_name", "mode", "alpha_conversion", CAT.alpha_list(settings).alias("alpha_columns"),
+                              "insert_timestamp").join(described, "table_name", "left")
+    data = ~M.is_marker(F.col("kind"))
+    return (cleanse_messages(landed, fields, dictionary, settings).join(bounded_broadcast(options), "table_name")
+            .where(~data | F.col("complete"))
+            .select("batch_index", "table_name", "kind", "body", "mode", "alpha_conversion", "alpha_columns", "insert_timestamp",
+                    F.when(data, F.col("columns.field_name")).alias("field_names"),
+                    F.when(data, F.col("columns.kind_out")).alias("field_kinds")))
+
+
 def _split_records_sql() -> str:
     return f"regexp_extract_all(body, {_sql_pattern(CSV.RECORD_PATTERN)}, 0)"
 

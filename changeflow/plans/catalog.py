@@ -43,7 +43,7 @@ def first_entries(dictionary: DataFrame) -> DataFrame:
 
 
 def column_catalog(fields: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per source field with its dictionary metadata (M1)."""
+    """One row per source field with its dictionary metadata."""
     entries = first_entries(dictionary).withColumnRenamed("columnname", "field_name")
     f = fields.alias("f")
     joined = f.join(entries.alias("d"), ["table_name", "field_name"], "left")
@@ -145,13 +145,13 @@ def column_plan(fields: DataFrame, dictionary: DataFrame, settings: DataFrame) -
 
 
 def rule_assignment(fields: DataFrame, dictionary: DataFrame, settings: DataFrame) -> DataFrame:
-    """Rule, ALPHA status and writer kind per column of configured tables (M2)."""
+    """Rule, ALPHA status and writer kind per column of configured tables."""
     plan = column_plan(fields, dictionary, settings)
     return plan.select("table_name", "position", "field_name", "rule", "kind_out")
 
 
 def target_columns(fields: DataFrame, dictionary: DataFrame, settings: DataFrame) -> DataFrame:
-    """Typed, keyed, clustered target schema of every complete table (M3, S5)."""
+    """Typed, keyed, clustered target schema of every complete table."""
     plan = column_plan(fields, dictionary, settings).where("complete")
     return plan.select("table_name", "target_table", "position", "column_name", "target_type",
                        "max_length", F.coalesce("is_key", F.lit(False)).alias("is_key"),
@@ -159,7 +159,7 @@ def target_columns(fields: DataFrame, dictionary: DataFrame, settings: DataFrame
 
 
 def key_columns(fields: DataFrame, dictionary: DataFrame, settings: DataFrame) -> DataFrame:
-    """Primary key and clustering columns per complete configured table (M4)."""
+    """Primary key and clustering columns per complete configured table."""
     plan = column_plan(fields, dictionary, settings).where("complete")
     keys = F.filter(F.transform(F.sort_array(F.collect_list(
         F.when(F.col("is_key"), F.struct("position", "column_name")))), lambda s: s["column_name"]),

@@ -21,6 +21,7 @@ code works on a local disk and on cluster storage.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -241,7 +242,7 @@ def write_quarantine(rejects: DataFrame, path: str) -> str | None:
             cond = F.col(key).eqNullSafe(F.col(f"_s_{key}"))
             same = cond if same is None else same & cond
         new = new.join(stored, same, "left_anti")
-    folder = f"{path}/part-{len(fs.list_names(path)):06d}"
+    folder = f"{path}/part-{uuid.uuid4().hex}"
     new.sortWithinPartitions("table_name", "batch_index", "record_pos").write.mode("overwrite").parquet(folder)
     return folder
 
