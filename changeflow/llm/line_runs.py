@@ -7,6 +7,11 @@ least the wanted number of words form an interval of the suffix order with that
 common prefix. The first position of an interval keeps its lines, the others
 lose them; overlapping runs join into maximal ones.
 
+The runs compared are the shortest ones with enough words from each line on and
+those up to each line. Every line of a longer repeated run is in one of them:
+where too few words follow it in the run, the shortest run up to the last line
+reaches back to it.
+
 Only built-in DataFrame functions are used, and only lines that occur more than
 once take part after the first count.
 """
@@ -43,33 +48,49 @@ def _repeated(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def _named_runs(lines: DataFrame, min_words: int) -> DataFrame:
-    """For each line the shortest run from it on that has ``min_words`` words, with the run's name."""
+    """The shortest runs of ``min_words`` words from each line on and up to each line, with their names."""
     stretch = Window.partitionBy("doc", "version").orderBy("line")
     inside = Window.partitionBy("doc", "version", "stretch").orderBy("line")
-    rows = (lines.withColumn("stretch", F.col("line") - F.row_number().over(stretch))
+    once = lines.withColumn("above", F.lag("line").over(stretch)).where("above is null or above < line").drop("above")
+    rows = (once.withColumn("stretch", F.col("line") - F.row_number().over(stretch))
             .withColumn("until", F.sum("words").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("before", F.col("until") - F.col("words")))
-    # The run ends with the last line that begins before the wanted number of words is reached.
+    # A run from a line on ends with the last line that begins before the wanted number of words is reached.
     ahead = Window.partitionBy("doc", "version", "stretch").orderBy("before").rangeBetween(0, min_words - 1)
+    # A run up to a line begins, seen from its end, with the last line that is needed to reach that number.
+    behind = Window.partitionBy("doc", "version", "stretch").orderBy("until").rangeBetween(1 - min_words, 0)
     rows = staged(rows.withColumn("stop", F.max("line").over(ahead))
-                  .withColumn("enough", F.max("until").over(ahead) - F.col("before") >= min_words), "line-runs")
-    longest = rows.where("enough").agg(F.max(F.col("stop") - F.col("line") + 1)).first()[0] or 1
+                  .withColumn("enough", F.max("until").over(ahead) - F.col("before") >= min_words)
+                  .withColumn("start", F.min("line").over(behind))
+                  .withColumn("enough_behind", F.col("until") - F.min("before").over(behind) >= min_words), "line-runs")
+    ahead_length, behind_length = F.col("stop") - F.col("line") + 1, F.col("line") - F.col("start") + 1
+    longest = rows.agg(F.greatest(F.max(F.when(F.col("enough"), ahead_length)),
+                                  F.max(F.when(F.col("enough_behind"), behind_length)))).first()[0] or 1
 
     levels = int(longest).bit_length()
     rows = rows.withColumn("name0", F.col("name"))
     for k in range(1, levels):
         half = 1 << k - 1
         rows = rows.withColumn(f"name{k}", F.xxhash64(f"name{k - 1}", F.lead(f"name{k - 1}", half).over(inside)))
-    length = F.col("stop") - F.col("line") + 1
-    ends = F.array(*(F.lag(f"name{k}", (1 << k) - 1).over(inside) for k in range(levels)))
-    rows = rows.withColumn("ends", ends)
-    # At equal ``before`` only empty lines differ; the last line of the run comes last.
-    last = F.max_by(F.struct("ends", "until"), "line").over(ahead)
-    level: Column = F.floor(F.log2(length)).cast("int")
-    return (rows.withColumn("last", last).where("enough")
-            .select("doc", "version", "line", "stop", length.alias("length"),
-                    F.get(F.array(*(f"name{k}" for k in range(levels))), level).alias("head"),
-                    F.get("last.ends", level).alias("tail"), (F.col("last.until") - F.col("before")).alias("words")))
+    rows = (rows.withColumn("names", F.array(*(f"name{k}" for k in range(levels))))
+            .withColumn("ends", F.array(*(F.lag(f"name{k}", (1 << k) - 1).over(inside) for k in range(levels)))))
+    # At equal ``before`` or ``until`` only empty lines differ; the outermost line of the run counts.
+    rows = (rows.withColumn("last", F.max_by(F.struct("ends", "until"), "line").over(ahead))
+            .withColumn("first", F.min_by(F.struct("names", "before", "stop"), "line").over(behind)))
+
+    def run(start: Column, stop: Column, names: Column, ends: Column, words: Column) -> Column:
+        length = stop - start + 1
+        level = F.floor(F.log2(length)).cast("int")
+        return F.struct(start.alias("line"), stop.alias("stop"), length.alias("length"),
+                        F.get(names, level).alias("head"), F.get(ends, level).alias("tail"), words.alias("words"))
+
+    line = F.col("line")
+    onward = run(line, F.col("stop"), F.col("names"), F.col("last.ends"), F.col("last.until") - F.col("before"))
+    upward = run(F.col("start"), line, F.col("first.names"), F.col("ends"), F.col("until") - F.col("first.before"))
+    # Where the shortest run up to a line is also the shortest from its first line on, it is named once.
+    both = F.array_compact(F.array(F.when(F.col("enough"), onward),
+                                   F.when(F.col("enough_behind") & (F.col("first.stop") < line), upward)))
+    return rows.select("doc", "version", F.inline(both))
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -78,8 +99,9 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     runs = staged(_named_runs(lines.join(_repeated(lines, "name").select("name"), "name"), min_words), "runs")
     key = ["length", "words", "head", "tail"]
     later = runs.join(_repeated(runs, *key), key).where(_place() > F.col("first"))
-    order = Window.partitionBy("doc", "version").orderBy("line")
-    opens = F.coalesce(F.col("line") > F.lag("stop").over(order) + 1, F.lit(True)).cast("int")
+    order = Window.partitionBy("doc", "version").orderBy("line", "stop")
+    reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("line") > reached + 1, F.lit(True)).cast("int")
     return (later.select("doc", "version", "line", "stop").distinct().withColumn("opens", opens)
             .withColumn("run", F.sum("opens").over(order)).groupBy("doc", "version", "run")
             .agg(F.min("line").alias("start"), F.max("stop").alias("stop")).drop("run"))

@@ -63,6 +63,29 @@ def test_repeated_line_runs(docs):
     assert all(cut[i] == (before[i], 0) for i in (1, 3, 4, 6, 7, 8, 9, 10, None))
 
 
+def test_line_runs_equal_brute_force(spark):
+    rng = random.Random(7)
+    lines = [words(i, n) if n else "" for i, n in enumerate([0, 0, 1, 3, 8, 10, 10, 25, 49, 50, 60, 120])]
+    passages = [[rng.choice(lines) for _ in range(rng.randint(2, 9))] for _ in range(12)]
+    texts = [[lines[10], lines[5]], [lines[10], lines[5]]]
+    texts += [[x for _ in range(rng.randint(1, 4)) for x in (*rng.choice(passages), words(rng.random(), 5))] for _ in range(60)]
+    seen, expected = set(), {}
+    for doc, text in enumerate(texts):
+        gone = set()
+        for start in range(len(text)):
+            for stop in range(start + 1, len(text) + 1):
+                run = tuple(text[start:stop])
+                if sum(len(x.split()) for x in run) >= 50:
+                    if run in seen:
+                        gone.update(range(start, stop))
+                    seen.add(run)
+        expected[doc] = ("\n".join(x for i, x in enumerate(text) if i not in gone), len(gone))
+    rows = [(i, "\n".join(t), "x") for i, t in enumerate(texts)]
+    found = line_runs.without_repeated_runs(spark.createDataFrame(rows + rows[::5], DOCS)).collect()
+    assert len(found) == len(rows + rows[::5]) and expected[1] == ("", 2)
+    assert {r["doc_id"]: (r["text"], r["lines_removed"]) for r in found} == expected
+
+
 def test_repeated_bytes_equal_brute_force(docs):
     seen, expected = set(), {}
     for doc, text in sorted({(r["doc_id"], r["text"] or "") for r in docs.collect() if r["doc_id"] is not None}):
