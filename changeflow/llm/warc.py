@@ -3,8 +3,9 @@
 Every record is a gzip member of its own. The reader checks each one: the
 member's checksum, the record's headers and length, and the payload's digest.
 After a failed check it looks for the next place where a gzip member or a WARC
-version line begins, goes on from there, and reports the bytes in between as
-quarantined.
+version line begins, also inside a member's content, goes on from there, and
+reports the bytes in between as quarantined. A damaged member is read as far as
+it can be decompressed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 LEAST_SHARED_BYTES = 100  # equal payloads from this size on are stored once
 ARCHIVE_BYTES = 16 << 20  # payload in one archive, about
 BATCH_BYTES = 8 << 20
+STEP_BYTES = 1 << 16
 SUFFIX = ".warc.gz"
 BEGINNING = re.compile(rb"\x1f\x8b\x08|WARC/\d")
 VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
@@ -107,25 +109,76 @@ def _record_at(data: bytes, position: int) -> tuple[dict, int]:
             "target_uri": headers.get("warc-target-uri"), "payload_digest": digest or None, "payload": payload}, end + 4
 
 
+def _inflated(data: bytes, position: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``position`` holds, where it ends, and why it could not be read to its end."""
+    member, problem = zlib.decompressobj(31), "unfinished gzip member"
+    try:
+        plain = member.decompress(memoryview(data)[position:]) + member.flush()
+        return plain, len(data) - len(member.unused_data), None if member.eof else problem
+    except zlib.error as error:
+        problem = str(error)
+    # A failed call returns nothing, so the last bytes before the damage are read in ever smaller steps.
+    member, at, parts, step = zlib.decompressobj(31), position, [], STEP_BYTES
+    while step:
+        before = member.copy()
+        try:
+            parts.append(member.decompress(data[at:at + step]))
+            at += step
+        except zlib.error:
+            member, step = before, step // 2
+    return b"".join(parts), len(data), problem
+
+
+def _member_records(plain: bytes, proven: bool) -> Iterator[tuple[dict, int]]:
+    """Sound records of a member and its gaps (``problem``), each with where it ends.
+
+    With ``proven`` only records count whose payload agrees with its digest.
+    """
+    at, gap, problem = 0, None, ""
+    while at < len(plain):
+        try:
+            one, end = _record_at(plain, at)
+            if proven and (one["record_type"] == "revisit" or len(one["payload_digest"] or "") != 64):
+                raise ValueError("no payload digest to prove it")
+        except ValueError as error:
+            gap, problem = (at, str(error)) if gap is None else (gap, problem)
+            following = VERSION_LINE.search(plain, at + 1)
+            at = following.start() if following else len(plain)
+            continue
+        if gap is not None:
+            yield {"problem": f"{problem} (bytes {gap} to {at} of the member's content)"}, at
+            gap = None
+        yield one, end
+        at = end
+    if gap is not None:
+        yield {"problem": f"{problem} (bytes {gap} to {at} of the member's content)"}, at
+
+
 def salvage(data: bytes) -> Iterator[dict]:
-    """All sound records of an archive, and a row with ``problem`` for each gap between them."""
+    """All sound records of an archive, and a row with ``problem`` for each gap between them.
+
+    Records and gaps inside a gzip member have the position and length of the member,
+    or of its readable part if it is damaged.
+    """
     position, gap, problem = 0, None, ""
     while position < len(data):
-        found, end = [], position
+        found, end, broken = [], position, None
         try:
             if data.startswith(b"\x1f\x8b", position):
-                member = zlib.decompressobj(31)
-                plain = member.decompress(memoryview(data)[position:]) + member.flush()
-                if not member.eof:
-                    raise ValueError("unfinished gzip member")
-                end, at = len(data) - len(member.unused_data), 0
-                while at < len(plain):
-                    one, at = _record_at(plain, at)
-                    found.append(one)
+                plain, end, broken = _inflated(data, position)
+                found = list(_member_records(plain, proven=broken not in (None, "unfinished gzip member")))
+                sound = max((stop for one, stop in found if "problem" not in one), default=0)
+                if not sound:
+                    raise ValueError(broken or (found[0][0]["problem"] if found else "empty gzip member"))
+                if broken:  # another member may begin anywhere after the last sound record
+                    found = [(one, stop) for one, stop in found if stop <= sound]
+                    member = zlib.decompressobj(31)
+                    member.decompress(memoryview(data)[position:], sound - 1)  # the last byte could already meet the damage
+                    end = len(data) - len(member.unconsumed_tail)
             else:
-                one, end = _record_at(data, position)
-                found.append(one)
-        except (ValueError, zlib.error) as error:
+                found.append(_record_at(data, position))
+                end = found[0][1]
+        except ValueError as error:
             gap, problem = (position, str(error)) if gap is None else (gap, problem)
             following = BEGINNING.search(data, position + 1)
             position = following.start() if following else len(data)
@@ -133,9 +186,13 @@ def salvage(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"position": gap, "length": position - gap, "problem": problem}
             gap = None
-        for one in found:
+        for one, _ in found:
             yield {"position": position, "length": end - position, **one}
         position = end
+        if broken:
+            gap, problem = end, broken
+            following = BEGINNING.search(data, end)
+            position = following.start() if following else len(data)
     if gap is not None:
         yield {"position": gap, "length": len(data) - gap, "problem": problem}
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
 import os
@@ -181,6 +182,23 @@ def test_archives_round_trip_and_salvage(spark):
     assert [r["record_id"] for r in found if "record_id" in r] == ["<urn:page:0>", "<urn:page:2>"]
 
 
+def test_salvage_inside_members():
+    """Archives compressed as one member, deliberately damaged."""
+    rng = random.Random(4)
+    bodies = [rng.randbytes(3000).hex().encode() for _ in range(6)]
+    plain = [warc.record(i, "u", b, hashlib.sha256(b).hexdigest(), i) for i, b in enumerate(bodies)]
+    ids = lambda data: [r["record_id"][10:-1] for r in warc.salvage(data) if "problem" not in r]
+    gaps = lambda data: [r["problem"] for r in warc.salvage(data) if "problem" in r]
+    broken = gzip.compress(b"".join([*plain[:2], plain[2].replace(bodies[2][:9], b"y" * 9), *plain[3:]]))
+    assert ids(broken) == list("01345") and len(gaps(broken)) == 1
+    whole = gzip.compress(b"".join(plain))
+    cut = whole[:len(whole) * 7 // 12]
+    assert ids(cut) == list("012") and gaps(cut) == ["unfinished gzip member"]
+    assert ids(cut + gzip.compress(plain[5])) == list("0125")
+    assert ids(whole[:-8] + b"\0" * 8) == list("012345") and len(gaps(whole[:-8] + b"\0" * 8)) == 1
+    assert ids(whole) == list("012345") and gaps(whole) == []
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link href="http://bad.example/x/1" rel="canonical">'
     rows = [(1, "http://Bad.example/x/1#a", ""), (2, "https://mirror.example/1", link), (3, "http://good.example/1", link),
