@@ -10,6 +10,7 @@ white space.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,6 +22,7 @@ from changeflow.llm.staging import staged
 TYPES = {"string": str, "object": dict, "array": list, "boolean": bool, "null": type(None),
          "integer": int, "number": (int, float)}
 KEY = ["conv_id", "call_id"]
+NAMED = re.compile(r"\$[A-Za-z_][\w.:-]*")  # meant as a reference; "$20" may well be a price
 
 
 def is_a(value, kind: str) -> bool:
@@ -28,12 +30,15 @@ def is_a(value, kind: str) -> bool:
     return isinstance(value, TYPES.get(kind, object)) and (kind == "boolean" or not isinstance(value, bool) or kind not in TYPES)
 
 
-def schema_problems(value, schema: dict, place: str = "arguments") -> list[str]:
+def schema_problems(value, schema: dict, place: str = "arguments", doubts: list | None = None) -> list[str]:
     """Where ``value`` departs from the schema's type, enum, required, properties and items.
 
-    A reference to another call's result fits any type.
+    A reference to another call's result fits any type. What is wrong with a
+    string unless it is one goes to ``doubts``, as ``(call identifier, problem)``.
     """
-    if isinstance(value, str) and value.startswith("$"):
+    if doubts is not None and references(value) and isinstance(value, str):
+        unknown = [f"{place} refers to no call"] if NAMED.fullmatch(value) else []
+        doubts += [(value[1:], p) for p in schema_problems(value, schema, place) + unknown]
         return []
     kinds = schema.get("type", [])
     kinds = [kinds] if isinstance(kinds, str) else kinds
@@ -44,18 +49,17 @@ def schema_problems(value, schema: dict, place: str = "arguments") -> list[str]:
         known = schema.get("properties", {})
         found += [f"{place}.{k} is missing" for k in schema.get("required", []) if k not in value]
         for key, inner in value.items():
-            if key in known:
-                found += schema_problems(inner, known[key], f"{place}.{key}")
-            elif schema.get("additionalProperties") is False:
+            if key not in known and schema.get("additionalProperties") is False:
                 found.append(f"{place}.{key} is unknown")
-    elif isinstance(value, list) and "items" in schema:
+            found += schema_problems(inner, known.get(key, {}), f"{place}.{key}", doubts)
+    elif isinstance(value, list):
         for i, inner in enumerate(value):
-            found += schema_problems(inner, schema["items"], f"{place}[{i}]")
+            found += schema_problems(inner, schema.get("items", {}), f"{place}[{i}]", doubts)
     return found
 
 
 def references(value) -> set[str]:
-    """Identifiers of the calls whose results a JSON value refers to."""
+    """Identifiers of the calls whose results a JSON value refers to, if there are such calls."""
     if isinstance(value, str):
         return {value[1:]} if value.startswith("$") and len(value) > 1 else set()
     inner = value.values() if isinstance(value, dict) else value if isinstance(value, list) else ()
@@ -70,14 +74,23 @@ def _checked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for name, text, parameters in zip(frame["name"], frame["arguments"], frame["parameters"], strict=True):
+            doubts: list[tuple[str, str]] = []
             try:
                 value = json.loads(text or "{}")
-                problems = ["no such tool"] if parameters is None else schema_problems(value, json.loads(parameters))
+                problems = schema_problems(value, json.loads(parameters or "{}"), doubts=doubts)
+                problems = ["no such tool"] if parameters is None else problems
             except ValueError:
-                value, problems = None, ["arguments are not JSON"]
-            rows.append((canonical(value), sorted(references(value)), problems))
-        frame[["arguments", "needs", "problems"]] = pd.DataFrame(rows, columns=["a", "n", "p"], index=frame.index)
-        yield frame[[*KEY, "turn", "name", "arguments", "needs", "problems", "result"]]
+                value, problems, doubts = None, ["arguments are not JSON"], []
+            rows.append((canonical(value), sorted(references(value)), problems, [{"need": n, "problem": p} for n, p in doubts]))
+        frame[["arguments", "needs", "problems", "doubts"]] = pd.DataFrame(rows, columns=["a", "n", "p", "d"], index=frame.index)
+        yield frame[[*KEY, "turn", "name", "arguments", "needs", "problems", "doubts", "result"]]
+
+
+def _confirmed(calls: DataFrame) -> DataFrame:
+    """``(conv_id, call_id, unmet)``: the doubts about strings that name no call of their conversation."""
+    known = calls.select("conv_id", F.col("call_id").alias("need"))
+    return (calls.select(*KEY, F.inline("doubts")).join(known, ["conv_id", "need"], "left_anti")
+            .groupBy(*KEY).agg(F.sort_array(F.collect_list("problem")).alias("unmet")))
 
 
 def _steps(calls: DataFrame) -> DataFrame:
@@ -106,7 +119,8 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Da
     ``results(conv_id, call_id, turn, content)`` and ``schemas(name, parameters)``
     with JSON texts. In order of ``step`` every result stands before the calls
     that use it; ``step`` is null for calls that wait for each other in a circle.
-    ``problems`` lists what is wrong with a call, and is empty if it is sound.
+    ``problems`` lists what is wrong with a call, and is empty if it is sound. A
+    string like ``"$call-3"`` is a reference only if its conversation has that call.
 
     Of several calls or results with one identifier the earliest counts, then the
     smallest text. Rows with a null conversation or identifier are left out, as
@@ -123,12 +137,12 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Da
     kinds = {f.name: f.dataType.simpleString() for f in joined.schema}
     checked = staged(joined.mapInPandas(_checked, (
         f"conv_id {kinds['conv_id']}, call_id string, turn {kinds['turn']}, name string, arguments string, "
-        "needs array<string>, problems array<string>, result string")), "calls")
+        "needs array<string>, problems array<string>, doubts array<struct<need: string, problem: string>>, result string")), "calls")
     quoted = lambda c: F.coalesce(F.regexp_extract(F.to_json(F.struct(F.col(c).alias("v"))), r'(?s)^\{"v":(.*)\}$', 1), F.lit(""))
     value = lambda c: F.when(F.col(c).isNull(), "null").otherwise(quoted(c))
     message = F.concat(F.lit('{"arguments":'), "arguments", F.lit(',"id":'), value("call_id"), F.lit(',"name":'), value("name"),
                        F.lit(',"result":'), value("result"), F.lit("}"))
-    flaws = F.concat("problems", F.when(F.col("result").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
+    flaws = F.concat("problems", F.coalesce("unmet", F.array().cast("array<string>")), F.when(F.col("result").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
                      F.when(F.col("step").isNull(), F.array(F.lit("circular reference"))).otherwise(F.array().cast("array<string>")))
-    return (checked.join(_steps(checked), KEY, "left")
+    return (checked.join(_steps(checked), KEY, "left").join(_confirmed(checked), KEY, "left")
             .select(*KEY, "turn", "step", flaws.alias("problems"), message.alias("message")))

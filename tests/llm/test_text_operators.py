@@ -224,6 +224,18 @@ def test_tool_calls(spark):
     assert found["b"]["problems"] == ["arguments.y is not of type integer"] and found["e"]["problems"] == ["circular reference"]
 
 
+def test_only_names_of_calls_are_references(spark):
+    calls = spark.createDataFrame([  # made-up chat turns
+        ("c", 1, "a", "buy", '{"price": "$20"}'), ("c", 2, "b", "buy", '{"price": "$a", "note": "$20 or less"}'),
+        ("c", 3, "d", "buy", '{"price": 1, "more": ["$gone"]}'), ("e", 1, "f", "buy", '{"price": "$a"}')],
+        "conv_id string, turn long, call_id string, name string, arguments string")
+    results = calls.select("conv_id", "call_id", "turn", calls.name.alias("content"))
+    schemas = spark.createDataFrame([("buy", '{"properties":{"price":{"type":"number"},"note":{"type":"string"}}}')], "name string, parameters string")
+    found = {r["call_id"]: r["problems"] for r in tool_calls.linked_calls(calls, results, schemas).collect()}
+    assert found == {"a": ["arguments.price is not of type number"], "b": [], "d": ["arguments.more[0] refers to no call"],
+                     "f": ["arguments.price is not of type number", "arguments.price refers to no call"]}
+
+
 def test_empty_tables(spark, no_docs):
     items = spark.createDataFrame([], "item_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
