@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import contamination, embeddings, line_runs, packing, repeats, simhash, toxicity, url_rules, warc
+from changeflow.llm import (
+    contamination,
+    embeddings,
+    hard_negatives,
+    language,
+    line_runs,
+    manifest,
+    packing,
+    repeats,
+    simhash,
+    toxicity,
+    url_rules,
+    warc,
+)
 from changeflow.llm.staging import staging_folder
 
 TOXIC_FROM = 0.3
@@ -92,3 +105,30 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every page's URL by :data:`URL_RULES` and its aliases."""
     rules = spark.createDataFrame(URL_RULES, "rule string, action string")
     return url_rules.judged_urls(table(spark, folder, "pages"), rules)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = table(spark, folder, "documents")
+    unseen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language.with_language(docs.select("doc_id", "text"), docs.where(~unseen).select("doc_id", "text", "lang"))
+    return found.select("doc_id", unseen.alias("held_out"), "lang_pred", "score")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, after every seventh has been given a wrong label."""
+    vectors = table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    found = hard_negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, checked against documents of which a fifth have had their capitals lowered."""
+    docs = table(spark, folder, "documents")
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, lowered).otherwise(F.col("text"))
+    kept = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    found = manifest.manifest(docs, "doc_id", "source", manifest.row_digest([*kept, F.col("text")]), manifest.row_digest([*kept, text]))
+    return found.select("doc_id", "leaf", "subroot", "root", manifest.path_digest("path").alias("proof_sha256"),
+                        manifest.folded("presented", "path").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
