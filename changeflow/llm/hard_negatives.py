@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from changeflow.llm.staging import staged
 
 BUCKET_ROWS = 1024
-BLOCK_ROWS = 32_768
+BLOCK_ROWS = (4_096, 65_536)  # least and most rows of a block; in between, every core gets some blocks
 BLOCK_ANCHORS = 2_048
 FOCUS = 3  # coordinates whose ranges are intersected
 SLACK = 1e-7  # widens the ranges by more than rounding can move a cosine
@@ -60,7 +60,10 @@ class Bucket:
         for axis in focus:
             middle = unit[axis] * cosine
             reach = math.sqrt(max(0.0, 1 - cosine * cosine) * max(0.0, 1 - unit[axis] ** 2)) + SLACK
-            low, high = np.searchsorted(self.values[axis], [middle - reach, middle + reach])
+            # A coordinate beyond the cosine itself can be matched by a row that points along its axis.
+            least = -2.0 if unit[axis] <= -cosine else middle - reach
+            most = 2.0 if unit[axis] >= cosine else middle + reach
+            low, high = np.searchsorted(self.values[axis], [least, most])
             inside[self.order[axis, low:high]] += 1
         return np.flatnonzero(inside == len(focus))
 
@@ -121,7 +124,9 @@ def whole_numbers(vector_col: str, scale: int) -> Column:
 
 def _by_blocks(rows: DataFrame, anchors: DataFrame, search, schema: str) -> DataFrame:
     """``search(rows, anchors)`` for each pair of a block of rows and a block of anchors, all of bounded size."""
-    row_blocks = max(1, -(-rows.count() // BLOCK_ROWS))
+    total = rows.count()
+    block_rows = min(max(total // (2 * rows.sparkSession.sparkContext.defaultParallelism), BLOCK_ROWS[0]), BLOCK_ROWS[1])
+    row_blocks = max(1, -(-total // block_rows))
     anchor_blocks = max(1, -(-anchors.count() // BLOCK_ANCHORS))
 
     def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:

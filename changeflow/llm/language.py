@@ -21,7 +21,7 @@ WINDOW = 64  # bytes that the network reads at once; no state is carried further
 HIDDEN = 8
 TEXTS_PER_LANGUAGE = 600  # labelled texts that are learned from at most
 WINDOWS_PER_TEXT = 8
-PASSES = 4
+STEPS = 300
 BATCH = 256
 WINDOWS_AT_ONCE = 2048
 UNDETERMINED = "und"
@@ -135,24 +135,23 @@ def gradients(net: Network, windows: np.ndarray, labels: np.ndarray) -> tuple[fl
     return loss, [first[0], second[0], first[1], second[1], of_output, wrong.sum((0, 2))[:, None]]
 
 
-def train(windows: np.ndarray, labels: np.ndarray, languages: int, hidden: int = HIDDEN, passes: int = PASSES) -> Network:
+def train(windows: np.ndarray, labels: np.ndarray, languages: int, hidden: int = HIDDEN, steps: int = STEPS) -> Network:
     """Fit a network to ``windows`` (one row of bytes each) by Adam steps over shuffled batches."""
     random = np.random.default_rng(SEED)
     net = Network.new(languages, hidden, random)
     means = [np.zeros_like(w) for w in net.weights]
     squares = [np.zeros_like(w) for w in net.weights]
-    step, total = 0, passes * -(-len(windows) // BATCH)
-    for _ in range(passes):
-        order = random.permutation(len(windows))
-        for begin in range(0, len(order), BATCH):
-            some = order[begin:begin + BATCH]
-            _, slopes = gradients(net, windows[some], labels[some])
-            step += 1
-            rate = 0.02 * (1 - step / (total + 1)) + 0.0005
-            for weight, slope, mean, square in zip(net.weights, slopes, means, squares, strict=True):
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope * slope - square)
-                weight -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+    order = np.empty(0, int)
+    for step in range(1, steps + 1):
+        if not len(order):
+            order = random.permutation(len(windows))
+        some, order = order[:BATCH], order[BATCH:]
+        _, slopes = gradients(net, windows[some], labels[some])
+        rate = 0.02 * (1 - step / (steps + 1)) + 0.0005
+        for weight, slope, mean, square in zip(net.weights, slopes, means, squares, strict=True):
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            weight -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     return net
 
 
