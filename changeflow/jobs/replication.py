@@ -8,6 +8,8 @@ returns the written table read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ EVENT_LOG = "/NRD/EVT_LOG"
 # Points in time used by the as-of, staleness and incremental jobs (UTC).
 SNAPSHOT_CUT = "2026-03-05 00:00:00"
 STALENESS_SNAPSHOT_AT = "2026-03-05 12:00:00"
-STALENESS_READ_AT = "2026-03-05 18:00:00"
+STALENESS_READS = ("2026-03-05 12:10:00", "2026-03-05 18:00:00")
 STALENESS_BOUND_MINUTES = 15
 INCREMENTAL_CUT = "2026-03-05 00:00:00"
 
@@ -119,7 +121,7 @@ def changelog_append(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing, spec = _tu_head(spark, landing_dir)
     run = run_folder(spark, "changelog_append")
     typed = PR.table_changes(landing.messages, spec)
-    write_quarantine(REP.unique_rejects(typed, spec), f"{run}/quarantine")
+    write_quarantine(REP.quarantined_rows(typed, spec), f"{run}/quarantine")
     changes = REP.change_rows(typed, spec).drop("_received")
     append_changelog(changes, f"{run}/changelog")
     log = read_changelog(spark, f"{run}/changelog")
@@ -127,28 +129,30 @@ def changelog_append(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def bounded_staleness_read(spark: SparkSession, landing_dir: str,
-                           read_at: str = STALENESS_READ_AT,
+                           read_at: Sequence[str] = STALENESS_READS,
                            snapshot_at: str = STALENESS_SNAPSHOT_AT,
                            bound_minutes: int = STALENESS_BOUND_MINUTES) -> DataFrame:
-    """Serve /NRD/TU_HEAD from the stored snapshot if fresh enough, else merge.
+    """What reads of /NRD/TU_HEAD at the times ``read_at``, in ascending order, are served.
 
-    The snapshot holds everything landed up to ``snapshot_at``. A read at
-    ``read_at`` within ``bound_minutes`` of it is served as stored; a later
-    read first merges the changes landed in between into the stored state.
+    The stored snapshot holds everything landed up to ``snapshot_at``. A read
+    within ``bound_minutes`` of it is served as stored; a later one first takes in
+    what has landed since and moves the snapshot on.
     """
     landing, spec = _tu_head(spark, landing_dir)
     store = TargetStore(spark, f"{run_folder(spark, 'bounded_staleness_read')}/warehouse")
-    messages = landing.messages
-    snapshot = messages.where(F.col("received_at") <= utc(snapshot_at))
-    REP.replicate(snapshot, spec, store)
-    fmt = "%Y-%m-%d %H:%M:%S"
-    stale = dt.datetime.strptime(read_at, fmt) - dt.datetime.strptime(snapshot_at, fmt)
-    if stale <= dt.timedelta(minutes=bound_minutes):
-        return REP.with_served_from(store.read_current(spec), "snapshot")
-    pending = messages.where((F.col("received_at") > utc(snapshot_at)) & (F.col("received_at") <= utc(read_at)))
-    state = store.read_state(spec)
-    merged = REP.merge_into_state(state, _accepted_changes(pending, spec), spec)
-    return REP.with_served_from(CH.live_rows(merged, spec.target_names), "merged")
+    messages, held = landing.messages, snapshot_at
+    REP.replicate(messages.where(F.col("received_at") <= utc(held)), spec, store)
+    served = []
+    for moment in read_at:
+        stale = dt.datetime.fromisoformat(moment) - dt.datetime.fromisoformat(held)
+        fresh = stale <= dt.timedelta(minutes=bound_minutes)
+        if not fresh:
+            landed = messages.where((F.col("received_at") > utc(held)) & (F.col("received_at") <= utc(moment)))
+            REP.replicate(landed, spec, store, merge=False)
+            held = moment
+        served.append(store.read_current(spec).select("*", utc(moment).alias("read_at"),
+                                                      F.lit("snapshot" if fresh else "merged").alias("served_from")))
+    return reduce(DataFrame.unionByName, served)
 
 
 def incremental_merge(spark: SparkSession, landing_dir: str, cut: str = INCREMENTAL_CUT) -> DataFrame:
@@ -158,7 +162,7 @@ def incremental_merge(spark: SparkSession, landing_dir: str, cut: str = INCREMEN
     store = TargetStore(spark, f"{run_folder(spark, 'incremental_merge')}/warehouse")
     messages = landing.messages
     REP.replicate(messages.where(F.col("received_at") < utc(cut)), spec, store)
-    REP.replicate(messages.where(F.col("received_at") >= utc(cut)), spec, store, incremental=True)
+    REP.replicate(messages.where(F.col("received_at") >= utc(cut)), spec, store)
     return store.read_current(spec)
 
 
@@ -167,7 +171,7 @@ def replicate_all_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = Landing(prepare(spark), landing_dir)
     run = run_folder(spark, "replicate_all_tables")
     return RA.replicate_all(landing.messages, landing.fields, landing.dictionary, landing.settings,
-                            TargetStore(spark, f"{run}/warehouse"), f"{run}/quarantine", f"{run}/staging")
+                            TargetStore(spark, f"{run}/warehouse"), f"{run}/quarantine")
 
 
 def quarantine_table(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -176,7 +180,7 @@ def quarantine_table(spark: SparkSession, landing_dir: str) -> DataFrame:
     run = run_folder(spark, "quarantine_table")
     for _ in range(2):
         RA.replicate_all(landing.messages, landing.fields, landing.dictionary, landing.settings,
-                         TargetStore(spark, f"{run}/warehouse"), f"{run}/quarantine", f"{run}/staging")
+                         TargetStore(spark, f"{run}/warehouse"), f"{run}/quarantine")
     return read_quarantine(spark, f"{run}/quarantine")
 
 

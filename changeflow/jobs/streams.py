@@ -65,8 +65,8 @@ def replicate_all_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing, stream = _stream(spark, landing_dir)
     run = run_folder(spark, "replicate_all_stream")
     store = TargetStore(spark, f"{run}/warehouse")
+    quarantine = f"{run}/quarantine"
     ST.replicate_all_stream(stream, landing.fields, landing.dictionary, landing.settings, store,
-                            f"{run}/checkpoint", f"{run}/staging", f"{run}/quarantine").awaitTermination()
-    plans = RA.table_plans_for(landing.fields, landing.dictionary, landing.settings)
+                            f"{run}/checkpoint", quarantine).awaitTermination()
     specs = RA.replicable_specs(landing.fields, landing.dictionary, landing.settings)
-    return RA.outcome_report(spark, landing.settings, plans, specs, store, f"{run}/staging/records")
+    return RA.outcome_report(landing.settings, specs, store, quarantine)

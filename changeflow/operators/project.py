@@ -62,8 +62,8 @@ def typed_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
 
     Input: decoded records (``decode_records``) of any tables; only
     ``spec.table_name`` is kept. Output: the target columns, ``_batch``,
-    ``_pos``, ``_received`` (landing time of this copy), ``change_type``, and
-    ``_failures`` (empty for accepted records).
+    ``_pos``, ``_received`` (landing time of this copy), ``change_type``,
+    ``_failures`` (empty for accepted records) and ``_record``, the record as sent.
 
     The projection is built in stages (raw values, cleansed values, then
     types and checks), each referring to the previous stage's columns, so
@@ -76,11 +76,11 @@ def typed_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
 
     staged = mine.selectExpr(
         "batch_index AS _batch", "CAST(record_pos AS INT) AS _pos", "received_at AS _received",
-        f"field_count = {spec.field_count} AS _fits",
+        f"field_count = {spec.field_count} AS _fits", "record AS _record",
         *[f"get(fields, {c.position - 1}) AS {_raw(c)}" for c in source])
     staged = staged.selectExpr("*", *[f"{clean_literal(_raw(c), c, spec)} AS {_clean(c)}" for c in source])
 
-    out = ["_batch", "_pos", "_received"]
+    out = ["_batch", "_pos", "_received", "_record"]
     for col in spec.columns:
         if col.rule == R.INSERT_TIMESTAMP:
             typed = "_received"
@@ -111,16 +111,16 @@ def first_landed(rows: DataFrame) -> DataFrame:
 
 
 def accepted_changes(typed: DataFrame) -> DataFrame:
-    return typed.where(F.size("_failures") == 0).drop("_failures")
+    return typed.where(F.size("_failures") == 0).drop("_failures", "_record")
 
 
 def rejected_rows(typed: DataFrame, table_name: str) -> DataFrame:
-    """One row per (rejected record copy, failing check)."""
+    """One row per (rejected record copy, failing check), with the whole record and its landing time."""
     return typed.where(F.size("_failures") > 0).select(
         F.lit(table_name).alias("table_name"), F.col("_batch").alias("batch_index"),
-        F.col("_pos").alias("record_pos"), F.explode("_failures").alias("failure")
+        F.col("_pos").alias("record_pos"), F.explode("_failures").alias("failure"), "_record", "_received"
     ).select("table_name", "batch_index", "record_pos", "failure.column_name", "failure.reason",
-             "failure.raw_value")
+             "failure.raw_value", F.col("_record").alias("record"), F.col("_received").alias("received_at"))
 
 
 def read_projection(messages: DataFrame, spec: TableSpec, mode: str = R.OPTIMIZE_NULLS) -> DataFrame:

@@ -28,13 +28,13 @@ def _once(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def reject_rows(annotated: DataFrame) -> DataFrame:
-    """One row per rejected record and failing check, copies once."""
+    """One row per rejected record and failing check, copies once, with the whole record and its landing time."""
     complete = annotated.where("complete AND rejected")
     rows = complete.select("table_name", "batch_index", F.col("record_pos").cast("int").alias("record_pos"),
-                           F.explode("failures").alias("f"))
+                           F.explode("failures").alias("f"), "record", "received_at")
     return (rows.select("table_name", "batch_index", "record_pos", F.col("f.column_name").alias("column_name"),
-                        F.col("f.reason").alias("reason"), F.col("f.raw_value").alias("raw_value"))
-            .dropDuplicates(["batch_index", "record_pos", "column_name", "reason"]))
+                        F.col("f.reason").alias("reason"), F.col("f.raw_value").alias("raw_value"), "record", "received_at")
+            .dropDuplicates(["table_name", "batch_index", "record_pos", "column_name", "reason"]))
 
 
 def table_record_totals(messages: DataFrame) -> DataFrame:

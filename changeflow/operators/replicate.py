@@ -2,12 +2,13 @@
 
 The initial load and every later delta take the same path:
 
-1. keep the table's data messages (markers and empty bodies yield nothing),
+1. keep the table's messages that no earlier run has applied,
 2. decode, read by mode, cleanse by rule and type by kind in one projection,
 3. quarantine records that do not fit, with column and reason,
 4. create the target if absent,
 5. merge accepted changes by key in send order (or append, for keyless
-   tables) and write the new table version.
+   tables) and write the new table version,
+6. note which messages have been applied.
 
 Only step 5 shuffles, on the table key; copies and skewed keys are handled
 inside that aggregation (see ``operators.changes``).
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import changes as CH
 from changeflow.operators import project as PR
-from changeflow.operators.decode import decode_records
 from changeflow.plans.spec import TableSpec
-from changeflow.sources.targets import TargetStore, write_quarantine
+from changeflow.sources.applied import record_applied, unapplied
+from changeflow.sources.targets import TargetStore, read_quarantine, write_quarantine
 
 HIDDEN = ["_batch", "_pos", "_received", "change_type"]
 
@@ -33,7 +34,7 @@ HIDDEN = ["_batch", "_pos", "_received", "change_type"]
 class ReplicationRun:
     spec: TableSpec
     created: bool
-    target_path: str
+    target_path: str | None
 
 
 def change_rows(typed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -41,36 +42,40 @@ def change_rows(typed: DataFrame, spec: TableSpec) -> DataFrame:
     return PR.accepted_changes(typed).select(*spec.target_names, *HIDDEN)
 
 
-def unique_rejects(typed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rejected records with their failing checks, copies once."""
+def quarantined_rows(typed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rejected records with their failing checks, copies once, and the records themselves."""
     return PR.rejected_rows(typed, spec.table_name).dropDuplicates(
         ["batch_index", "record_pos", "column_name", "reason"])
 
 
+def unique_rejects(typed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rejected records with their failing checks, copies once."""
+    return quarantined_rows(typed, spec).drop("record", "received_at")
+
+
 def merge_into_state(state: DataFrame | None, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """New keyed state: every key's last change, deletes kept as markers."""
     return CH.apply_changes(state, changes, spec.keys)
 
 
 def replicate(messages: DataFrame, spec: TableSpec, store: TargetStore,
-              quarantine: str | None = None, incremental: bool = False,
-              version: int | None = None) -> ReplicationRun:
-    """Replicate one table from ``messages`` into ``store``.
-
-    With ``incremental`` the stored state (if any) is merged with the new
-    changes; otherwise the table is rebuilt from the messages given.
+              quarantine: str | None = None, merge: bool = True) -> ReplicationRun:
+    """Apply one table's changes in ``messages`` to what ``store`` holds of it.
+
+    Messages applied before, by whatever run, are left out before decoding. With
+    ``merge`` the table gets a new version; without, the changes are only
+    appended, which costs no more than they are large, and readers merge them
+    until the next :meth:`TargetStore.merge`. ``quarantine`` is a folder in the
+    store's own root unless given.
     """
-    typed = PR.table_changes(messages, spec)
-    if quarantine:
-        write_quarantine(unique_rejects(typed, spec), quarantine)
+    quarantine = quarantine or f"{store.root}/_quarantine"
+    fresh = unapplied(messages.where(F.col("table_name") == spec.table_name), store)
+    typed = PR.table_changes(fresh, spec)
+    write_quarantine(quarantined_rows(typed, spec), quarantine)
     created = store.ensure_table(spec)
     changes = change_rows(typed, spec)
-    if not spec.keys:
-        path = store.append_rows(changes, spec)
-        return ReplicationRun(spec, created, path)
-    state = store.read_state(spec) if incremental else None
-    new_state = merge_into_state(state, changes, spec)
-    path = store.write_version(new_state, spec, version=version)
+    path = store.merge(spec, changes) if merge else store.append_changes(changes, spec)
+    record_applied(fresh, read_quarantine(messages.sparkSession, quarantine), store, [spec.table_name])
     return ReplicationRun(spec, created, path)
 
 
@@ -82,55 +87,3 @@ def current_table(messages: DataFrame, spec: TableSpec) -> DataFrame:
         return changes.dropDuplicates(["_batch", "_pos"]).select(*spec.target_names, "_batch", "_pos")
     latest = CH.latest_per_key(changes, spec.keys)
     return CH.live_rows(latest, spec.target_names)
-
-
-def with_served_from(rows: DataFrame, source: str) -> DataFrame:
-    return rows.withColumn("served_from", F.lit(source))
-
-
-def onto_target(typed: DataFrame, layout: TableSpec, target: TableSpec) -> DataFrame:
-    """Accepted changes of one field layout, shaped as the existing target.
-
-    Columns are matched by target name: columns the layout lacks are NULL,
-    columns the target lacks are dropped. The target is never altered.
-    """
-    have = set(layout.target_names)
-    types = {f.name: f.dataType for f in target.target_schema().fields}
-    cols = [F.col(name) if name in have else F.lit(None).cast(types[name]).alias(name)
-            for name in target.target_names]
-    return PR.accepted_changes(typed).select(*cols, *HIDDEN)
-
-
-def replicate_layouts(messages: DataFrame, layouts: list[TableSpec], target: TableSpec, store: TargetStore,
-                      quarantine: str | None = None, incremental: bool = True) -> ReplicationRun:
-    """Keep replicating a table whose field list changed after its target exists.
-
-    Each record is read with the layout whose field count it has (the
-    layouts must differ in field count), typed by that layout and mapped
-    onto the existing target by column name. Records matching no layout are
-    rejected for their field count.
-    """
-    counts = [layout.field_count for layout in layouts]
-    if len(set(counts)) != len(counts):
-        raise ValueError("layouts of one table must differ in field count")
-    created = store.ensure_table(target)
-    records = decode_records(messages.where(F.col("table_name") == target.table_name)).persist()
-    try:
-        changes = None
-        for layout in layouts:
-            typed = PR.typed_changes(records.where(F.col("field_count") == layout.field_count), layout)
-            if quarantine:
-                rejected = PR.rejected_rows(typed, layout.table_name).where(F.col("reason") != "field_count")
-                write_quarantine(rejected.dropDuplicates(["batch_index", "record_pos", "column_name", "reason"]),
-                                 quarantine)
-            part = onto_target(typed, layout, target)
-            changes = part if changes is None else changes.unionByName(part)
-        if quarantine:
-            unmatched = records.where(~F.col("field_count").isin(*counts))
-            write_quarantine(PR.rejected_rows(PR.typed_changes(unmatched, layouts[0]), target.table_name)
-                             .dropDuplicates(["batch_index", "record_pos", "column_name", "reason"]), quarantine)
-        state = store.read_state(target) if incremental else None
-        path = store.write_version(merge_into_state(state, changes, target), target)
-    finally:
-        records.unpersist()
-    return ReplicationRun(target, created, path)

@@ -2,14 +2,16 @@
 
 Records of every table are decoded and annotated once (rules and checks read
 from the broadcast per-table plans) and staged, partitioned by table. The
-quarantine, the per-key merge of every table and the outcome counts read the
-staged records; each target is then typed from its own staged partition, so
-a table's write reads only its own data.
+quarantine reads the staged records, and each target takes its changes from its
+own staged partition and merges them with what it holds, so that runs over all
+tables and over single ones can follow each other in any order.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,19 +21,19 @@ from changeflow.functions import csv as CSV
 from changeflow.functions import typing as TY
 from changeflow.functions.sql import expr, ident, lit
 from changeflow.operators import annotate as A
-from changeflow.operators import changes as CH
 from changeflow.operators import messages as M
 from changeflow.operators import quality as Q
 from changeflow.operators.decode import decode_records
 from changeflow.plans import catalog as CAT
 from changeflow.plans.bounded import bounded_broadcast
 from changeflow.plans.spec import TableSpec, collect_specs
-from changeflow.sources.targets import TargetStore, state_schema, write_quarantine
+from changeflow.sources.applied import applied_messages, record_applied, unapplied
+from changeflow.sources.targets import TargetStore, read_quarantine, released_records, state_schema, write_quarantine
 
 OK = "ok"
 MISSING_METADATA = "missing_metadata"
 STAGED = ["table_name", "batch_index", "record_pos", "received_at", "complete", "rejected", "failures",
-          "clean", "clean_key", "change_type", "keyless"]
+          "clean", "clean_key", "change_type", "record"]
 
 
 def table_plans_for(fields: DataFrame, dictionary: DataFrame, settings: DataFrame) -> DataFrame:
@@ -46,26 +48,23 @@ def replicable_specs(fields: DataFrame, dictionary: DataFrame, settings: DataFra
     return specs
 
 
-def stage_records(messages: DataFrame, plans: DataFrame, path: str) -> None:
-    """Decode and annotate every configured table once; write partitioned by table."""
-    annotated = A.annotate(decode_records(messages), plans).withColumn("keyless", F.size("key_idx") == 0)
-    annotated.select(*STAGED).write.mode("overwrite").partitionBy("table_name").parquet(path)
+def stage_records(records: DataFrame, plans: DataFrame, path: str) -> None:
+    """Annotate decoded records of every configured table once; write partitioned by table.
 
-
-def accepted_rows(staged: DataFrame) -> DataFrame:
-    return staged.where("complete AND NOT rejected").select(
-        "table_name", "clean_key", "keyless", F.col("batch_index").alias("_batch"),
-        F.col("record_pos").alias("_pos"), F.col("received_at").alias("_received"), "clean", "change_type")
+    Rebalancing by table keeps the number of files in proportion to the data and
+    still spreads a large table over many tasks. Only rejected records keep their text.
+    """
+    annotated = A.annotate(records, plans).where("complete").withColumn("record", expr("CASE WHEN rejected THEN record END"))
+    annotated.select(*STAGED).hint("rebalance", "table_name").write.partitionBy("table_name").parquet(path)
 
 
-def merged_state(prior: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Every key's last accepted change of every keyed table (deletes kept)."""
-    keyed = changes.where(~F.col("keyless")).drop("keyless")
-    combined = keyed if prior is None else prior.unionByName(keyed)
-    return CH.latest_per_key(combined, ["table_name", "clean_key"])
+def accepted_rows(staged: DataFrame, table: str) -> DataFrame:
+    return staged.where((F.col("table_name") == table) & ~F.col("rejected")).select(
+        F.col("batch_index").alias("_batch"), F.col("record_pos").alias("_pos"), F.col("received_at").alias("_received"),
+        "clean", "change_type")
 
 
-def typed_from_clean(state: DataFrame, spec: TableSpec) -> DataFrame:
+def typed_from_clean(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Target columns of one table from its staged cleansed values."""
     out = []
     source_index = {c.position: i for i, c in enumerate(spec.source_columns)}
@@ -75,67 +74,48 @@ def typed_from_clean(state: DataFrame, spec: TableSpec) -> DataFrame:
         else:
             value = TY.typed(f"get(clean, {source_index[col.position]})", col.target_type)
         out.append(f"{value} AS {ident(col.column_name)}")
-    return state.selectExpr(*out, "_batch", "CAST(_pos AS INT) AS _pos", "_received", "change_type")
-
-
-def outcome_counts(staged: DataFrame) -> DataFrame:
-    """Accepted and rejected records per table, copies once."""
-    once = (staged.where("complete").groupBy("table_name", "batch_index", "record_pos")
-            .agg(F.max(F.col("rejected").cast("int")).alias("rejected")))
-    return once.groupBy("table_name").agg(
-        F.sum(1 - F.col("rejected")).cast("long").alias("accepted_changes"),
-        F.sum("rejected").cast("long").alias("rejected_records"))
-
-
-def _state_versions(store: TargetStore, root: str) -> list[int]:
-    found = []
-    for name in store.fs.list_names(root):
-        if name.startswith("v=") and store.fs.exists(f"{root}/{name}/_SUCCESS"):
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
-def apply_batch(messages: DataFrame, plans: DataFrame, specs: dict[str, TableSpec], store: TargetStore,
-                records_path: str, quarantine: str, state_root: str | None = None) -> None:
-    """Apply one batch of messages of any tables to their targets.
-
-    The batch's annotated records are staged; rejects go to the quarantine;
-    accepted changes are merged with the latest multi-table state into its next
-    version, and only the targets of tables the batch touched get a new version.
-    Merging a batch again changes nothing.
-    """
-    spark = messages.sparkSession
-    state_root = state_root or f"{records_path.rsplit('/', 2)[0]}/state"
-    stage_records(messages, plans, records_path)
-    staged = spark.read.parquet(records_path)
+    return changes.selectExpr(*out, "_batch", "CAST(_pos AS INT) AS _pos", "_received", "change_type")
+
+
+def apply_records(records: DataFrame, plans: DataFrame, specs: dict[str, TableSpec], store: TargetStore,
+                  quarantine: str, merge: bool = True) -> None:
+    """Apply decoded records of any tables to their targets; rejected ones go to the quarantine."""
+    spark = records.sparkSession
+    staging = f"{store.root}/_staged/{uuid.uuid4().hex}"
+    stage_records(records, plans, staging)
+    if not any(name.startswith("table_name=") for name in store.fs.list_names(staging)):
+        return  # no records at all
+    staged = spark.read.parquet(staging)
     write_quarantine(Q.reject_rows(staged), quarantine)
-    changes = accepted_rows(staged)
-    earlier = _state_versions(store, state_root)
-    version = earlier[-1] + 1 if earlier else 1
-    prior = spark.read.parquet(f"{state_root}/v={earlier[-1]:08d}") if earlier else None
-    state_path = f"{state_root}/v={version:08d}"
-    merged_state(prior, changes).write.mode("overwrite").partitionBy("table_name").parquet(state_path)
-    state = spark.read.parquet(state_path)
-    touched = {r.table_name for r in staged.where("complete").select("table_name").distinct().collect()}
+    touched = {r.table_name for r in staged.select("table_name").distinct().collect()}
 
     def write_target(spec: TableSpec) -> None:
-        store.ensure_table(spec)
-        name = spec.table_name
-        if spec.keys:
-            rows = typed_from_clean(state.where(F.col("table_name") == name), spec)
-            store.write_version(rows.select(*state_schema(spec).fieldNames()), spec)
+        changes = typed_from_clean(accepted_rows(staged, spec.table_name), spec)
+        if merge:
+            store.merge(spec, changes)
         else:
-            mine = changes.where((F.col("table_name") == name) & F.col("keyless"))
-            rows = typed_from_clean(mine.groupBy("_batch", "_pos").agg(
-                F.first("clean").alias("clean"), F.min("_received").alias("_received"),
-                F.first("change_type").alias("change_type")), spec)
-            store.append_rows(rows, spec)
+            store.append_changes(changes, spec)
 
     # Targets are independent: their jobs are submitted concurrently and the
     # scheduler interleaves their tasks.
     run_concurrently(write_target, [spec for name, spec in specs.items() if name in touched])
 
 
+def apply_batch(messages: DataFrame, plans: DataFrame, specs: dict[str, TableSpec], store: TargetStore,
+                quarantine: str, merge: bool = True) -> None:
+    """Apply one batch of messages of any tables to their targets.
+
+    Messages applied before are left out before decoding. Each touched table
+    merges its changes with what it holds, whoever wrote that, or only appends
+    them if ``merge`` is false. A batch whose application was cut short can be
+    applied again.
+    """
+    fresh = unapplied(messages, store)
+    apply_records(decode_records(fresh), plans, specs, store, quarantine, merge)
+    rejects = read_quarantine(messages.sparkSession, quarantine) if store.fs.complete_parts(quarantine) else None
+    record_applied(fresh, rejects, store, list(specs))
+
+
 def run_concurrently(fn, items, workers: int = 8) -> None:
     """Apply ``fn`` to every item from a thread pool; re-raise the first error."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
@@ -143,40 +123,36 @@ def run_concurrently(fn, items, workers: int = 8) -> None:
             future.result()
 
 
-def outcome_report(spark, settings: DataFrame, plans: DataFrame, specs: dict[str, TableSpec],
-                   store: TargetStore, records_root: str) -> DataFrame:
-    """One row per configured table: status, accepted, rejected and live rows."""
-    counts = outcome_counts(spark.read.parquet(records_root))
-    live_counts = None
-    for name, spec in specs.items():
-        rows = store.read_current(spec)
-        one = rows.agg(F.count("*").alias("live_rows")).select(F.lit(name).alias("table_name"), "live_rows")
-        live_counts = one if live_counts is None else live_counts.unionByName(one)
-    report = settings.select("table_name", "target_table").join(
-        F.broadcast(plans.select("table_name", "complete")), "table_name", "left")
-    report = report.join(counts, "table_name", "left")
-    if live_counts is not None:
-        report = report.join(live_counts, "table_name", "left")
-    else:
-        report = report.withColumn("live_rows", F.lit(None).cast("long"))
-    ok = F.coalesce(F.col("complete"), F.lit(False))
+def outcome_report(settings: DataFrame, specs: dict[str, TableSpec], store: TargetStore, quarantine: str) -> DataFrame:
+    """One row per configured table: status, accepted, rejected and live rows.
+
+    The counts cover every run that has written to the store. They describe it
+    as it is now, also when they are read later.
+    """
+    counts = applied_messages(store).groupBy("table_name").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+    released = released_records(store.spark, quarantine).groupBy("table_name").agg(F.count("*").alias("released"))
+    live = [store.read_current(spec).agg(F.count("*").alias("live_rows")).select(F.lit(name).alias("table_name"), "live_rows")
+            for name, spec in specs.items()]
+    no_tables = store.spark.createDataFrame([], "table_name string, live_rows long")
+    report = settings.select("table_name", "target_table")
+    for part in (counts, released, reduce(DataFrame.unionByName, live, no_tables)):
+        report = report.join(part, "table_name", "left")
+    ok = F.col("table_name").isin(list(specs))
+    count = lambda column: F.when(ok, column).cast("long")
+    readmitted = F.coalesce("released", F.lit(0))
     return report.select(
-        "table_name", "target_table",
-        F.when(ok, F.lit(OK)).otherwise(F.lit(MISSING_METADATA)).alias("status"),
-        F.when(ok, F.coalesce("accepted_changes", F.lit(0))).cast("long").alias("accepted_changes"),
-        F.when(ok, F.coalesce("rejected_records", F.lit(0))).cast("long").alias("rejected_records"),
-        F.when(ok, F.coalesce("live_rows", F.lit(0))).cast("long").alias("live_rows"))
+        "table_name", "target_table", F.when(ok, F.lit(OK)).otherwise(F.lit(MISSING_METADATA)).alias("status"),
+        count(F.coalesce("accepted", F.lit(0)) + readmitted).alias("accepted_changes"),
+        count(F.coalesce("rejected", F.lit(0)) - readmitted).alias("rejected_records"),
+        count(F.coalesce("live_rows", F.lit(0))).alias("live_rows"))
 
 
 def replicate_all(messages: DataFrame, fields: DataFrame, dictionary: DataFrame, settings: DataFrame,
-                  store: TargetStore, quarantine: str, staging: str) -> DataFrame:
+                  store: TargetStore, quarantine: str) -> DataFrame:
     """Replicate every configured table; one outcome row per configured table."""
-    spark = messages.sparkSession
-    plans = table_plans_for(fields, dictionary, settings)
     specs = replicable_specs(fields, dictionary, settings)
-    apply_batch(messages, plans, specs, store, f"{staging}/records/epoch=0", quarantine,
-                f"{staging}/state")
-    return outcome_report(spark, settings, plans, specs, store, f"{staging}/records")
+    apply_batch(messages, table_plans_for(fields, dictionary, settings), specs, store, quarantine)
+    return outcome_report(settings, specs, store, quarantine)
 
 
 def cleanse_messages(messages: DataFrame, fields: DataFrame, dictionary: DataFrame,

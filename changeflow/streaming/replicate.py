@@ -4,13 +4,18 @@ Replication state lives in the target tables themselves (every key's last
 change with its order columns and delete marker), so the stream needs no
 state store and no watermark: each micro-batch is merged into the stored
 state by send order, which makes late, replayed and duplicated messages
-harmless. Each micro-batch writes the next free version on top of the latest
-one, so batch loads, backfills and streams can follow each other on one target.
+harmless. Batch loads, backfills and streams can follow each other on one target.
 A failed write fails the micro-batch, and a restart merges it again.
+
+A stream can put merging off: its micro-batches then only append their changes,
+which readers merge, and a new table version is due after a given time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,8 +24,11 @@ from changeflow.operators import metering as MT
 from changeflow.operators import replicate as REP
 from changeflow.operators import replicate_all as RA
 from changeflow.plans.spec import TableSpec
+from changeflow.sources.applied import record_traffic
 from changeflow.sources.targets import TargetStore
 
+STALENESS = dt.timedelta(minutes=15)  # how long changes wait for the next table version by default
+
 
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -29,44 +37,84 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     return writer.start()
 
 
+class MergeClock:
+    """Tells when stored changes are due to be merged; with no interval, at once."""
+
+    def __init__(self, every: dt.timedelta | None):
+        self.every, self.last = every, dt.datetime.now(dt.UTC)
+
+    def due(self) -> bool:
+        return self.every is None or dt.datetime.now(dt.UTC) - self.last >= self.every
+
+    def reset(self) -> None:
+        self.last = dt.datetime.now(dt.UTC)
+
+
 def replicate_stream(messages: DataFrame, spec: TableSpec, store: TargetStore, checkpoint: str,
-                     quarantine: str | None = None, available_now: bool = True) -> StreamingQuery:
+                     quarantine: str | None = None, available_now: bool = True,
+                     merge_every: dt.timedelta | None = None) -> StreamingQuery:
     """Continuously replicate one table from a message stream into ``store``.
 
     Each micro-batch is merged with the latest state, whoever wrote it, into the
-    next free version. Merging a change twice changes nothing, so a repeated
-    micro-batch is harmless. Markers and empty messages write nothing.
+    next version, or with ``merge_every`` only appended until that much time has
+    passed. Merging a change twice changes nothing, so a repeated micro-batch is
+    harmless. Markers and empty messages write nothing.
     """
+    clock = MergeClock(merge_every)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         mine = batch.where((F.col("table_name") == spec.table_name) & (F.col("kind") != "Element") & (F.col("body") != ""))
         if mine.isEmpty():
             return
+        due = clock.due()
         mine = mine.persist()
         try:
-            REP.replicate(mine, spec, store, quarantine=quarantine, incremental=True)
+            REP.replicate(mine, spec, store, quarantine=quarantine, merge=due)
         finally:
             mine.unpersist()
+        if due:
+            clock.reset()
 
     return _run(messages.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
 def replicate_all_stream(messages: DataFrame, fields: DataFrame, dictionary: DataFrame,
-                         settings: DataFrame, store: TargetStore, checkpoint: str, staging: str,
-                         quarantine: str, available_now: bool = True) -> StreamingQuery:
-    """Continuously replicate every configured table from one message stream."""
+                         settings: DataFrame, store: TargetStore, checkpoint: str,
+                         quarantine: str, available_now: bool = True,
+                         merge_every: dt.timedelta | None = STALENESS) -> StreamingQuery:
+    """Continuously replicate every configured table from one message stream.
+
+    Micro-batches append their changes; every ``merge_every`` the tables get new
+    versions (None: with each micro-batch). What passes is counted on the way,
+    see :func:`changeflow.sources.applied.traffic`; a micro-batch that is
+    delivered again has the same name, made of the checkpoint's and its number,
+    and counts once.
+    """
     plans = RA.table_plans_for(fields, dictionary, settings)
     specs = RA.replicable_specs(fields, dictionary, settings)
+    clock = MergeClock(merge_every)
+    stream = stream_name(store, checkpoint)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        RA.apply_batch(batch, plans, specs, store, f"{staging}/records/epoch={epoch}", quarantine,
-                       f"{staging}/state")
+        RA.apply_batch(batch, plans, specs, store, quarantine, merge=merge_every is None)
+        record_traffic(batch, store, f"{stream}-{epoch}")
+        if merge_every is not None and clock.due():
+            RA.run_concurrently(store.merge, specs.values())
+            clock.reset()
 
     return _run(messages.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
+def stream_name(store: TargetStore, checkpoint: str) -> str:
+    """A name that a stream keeps over restarts, stored beside its progress; a new checkpoint gets a new one."""
+    path = f"{checkpoint}/changeflow-stream"
+    if not store.fs.exists(path):
+        store.fs.write_text(path, uuid.uuid4().hex)
+    return store.fs.read_text(path)
+
+
 def cleanse_stream(messages: DataFrame, fields: DataFrame, dictionary: DataFrame, settings: DataFrame,
                    output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Cleanse messages continuously into a Parquet folder (exactly once)."""

@@ -58,16 +58,18 @@ def test_changelog_keeps_every_change_once(spark, data_root):
 
 def test_staleness_read_serves_snapshot_or_merges(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    fresh = J.bounded_staleness_read(spark, folder, read_at="2026-03-05 12:10:00")
-    assert {r.served_from for r in fresh.select("served_from").distinct().collect()} <= {"snapshot"}
-    stale = J.bounded_staleness_read(spark, folder, read_at="2026-03-05 18:00:00")
-    assert {r.served_from for r in stale.select("served_from").distinct().collect()} <= {"merged"}
+    served = J.bounded_staleness_read(spark, folder).cache()
+    fresh = served.where(F.col("read_at") == J.utc("2026-03-05 12:10:00"))
+    stale = served.where(F.col("read_at") == J.utc("2026-03-05 18:00:00"))
+    assert served.count() == fresh.count() + stale.count()
+    assert {r.served_from for r in fresh.select("served_from").distinct().collect()} == {"snapshot"}
+    assert {r.served_from for r in stale.select("served_from").distinct().collect()} == {"merged"}
     land = Landing(spark, folder)
     spec = J.table_spec(land, J.TU_HEAD)
     upto = land.messages.where(F.col("received_at") <= J.utc("2026-03-05 18:00:00"))
-    assert same(stale.drop("served_from"), REP.current_table(upto, spec))
+    assert same(stale.drop("served_from", "read_at"), REP.current_table(upto, spec))
     upto_snapshot = land.messages.where(F.col("received_at") <= J.utc("2026-03-05 12:00:00"))
-    assert same(fresh.drop("served_from"), REP.current_table(upto_snapshot, spec))
+    assert same(fresh.drop("served_from", "read_at"), REP.current_table(upto_snapshot, spec))
 
 
 def test_quarantine_is_written_once(spark, data_root):
@@ -80,5 +82,5 @@ def test_quarantine_is_written_once(spark, data_root):
     REP.replicate(land.messages, spec, store, quarantine=os.path.join(root, "q"))
     first = read_quarantine(spark, os.path.join(root, "q")).count()
     assert first > 0
-    REP.replicate(land.messages, spec, store, quarantine=os.path.join(root, "q"), incremental=True)
+    REP.replicate(land.messages, spec, store, quarantine=os.path.join(root, "q"))
     assert read_quarantine(spark, os.path.join(root, "q")).count() == first

@@ -86,10 +86,10 @@ def test_batch_load_stream_and_backfill_equal_full_replay(spark, data_root):
         messages = read_messages(spark, inbox, streaming=True, max_files_per_trigger=1)
         ST.replicate_stream(messages, spec, store, os.path.join(work, "checkpoint")).awaitTermination()
 
-    REP.replicate(read_messages(spark, parts[1]), spec, store, incremental=True)
+    REP.replicate(read_messages(spark, parts[1]), spec, store)
     release(parts[2], inbox, 2)
     stream()
-    REP.replicate(read_messages(spark, parts[0]), spec, store, incremental=True)
+    REP.replicate(read_messages(spark, parts[0]), spec, store)
     release(parts[3], inbox, 3)
     stream()
     current, replay = store.read_current(spec), replication.replicate_tu_head(spark, source)
