@@ -28,7 +28,7 @@ from changeflow.plans import catalog as CAT
 from changeflow.plans.bounded import bounded_broadcast
 from changeflow.plans.spec import TableSpec, collect_specs
 from changeflow.sources.applied import applied_messages, record_applied, unapplied
-from changeflow.sources.targets import TargetStore, read_quarantine, released_records, state_schema, write_quarantine
+from changeflow.sources.targets import TargetStore, read_quarantine, release, released_records, state_schema, write_quarantine
 
 OK = "ok"
 MISSING_METADATA = "missing_metadata"
@@ -90,6 +90,7 @@ def apply_records(records: DataFrame, plans: DataFrame, specs: dict[str, TableSp
     touched = {r.table_name for r in staged.select("table_name").distinct().collect()}
 
     def write_target(spec: TableSpec) -> None:
+        store.ensure_table(spec)
         changes = typed_from_clean(accepted_rows(staged, spec.table_name), spec)
         if merge:
             store.merge(spec, changes)
@@ -123,6 +124,36 @@ def run_concurrently(fn, items, workers: int = 8) -> None:
             future.result()
 
 
+def readmit(plans: DataFrame, specs: dict[str, TableSpec], store: TargetStore, quarantine: str, reason: str) -> DataFrame:
+    """Take records whose only failing check was ``reason`` back into their targets, now that ``plans`` no longer has it.
+
+    Each takes its own place in send order, so newer changes stay and deleted keys
+    are not revived. Readmitted records leave the quarantine once their targets are
+    written; a second call finds none of them. Returns ``(table_name, batch_index,
+    record_pos, in_force)``: whether the record is its key's last change, always
+    true in keyless tables.
+    """
+    spark = store.spark
+    place = ["table_name", "batch_index", "record_pos"]
+    only = F.bool_and(F.col("reason") == reason)
+    found = (read_quarantine(spark, quarantine, whole=True).groupBy(*place)
+             .agg(only.alias("only"), F.first("record").alias("record"), F.first("received_at").alias("received_at")).where("only").drop("only"))
+    waiting = f"{store.root}/_staged/{uuid.uuid4().hex}"
+    found.write.parquet(waiting)
+    records = spark.read.schema(found.schema).parquet(waiting)
+    fields = CSV.split_fields(F.col("record"))
+    decoded = records.select(*place, "received_at", "record", fields.alias("fields")).withColumn("field_count", F.size("fields"))
+    apply_records(decoded, plans, specs, store, quarantine)
+    release(records, quarantine)
+    keyed = [spec for spec in specs.values() if spec.keys and store.current_path(spec)]
+    last = [store.read_state(spec).select(F.lit(spec.table_name).alias("table_name"), F.col("_batch").alias("batch_index"),
+                                          F.col("_pos").alias("record_pos"), F.lit(True).alias("last")) for spec in keyed]
+    nothing = spark.createDataFrame([], "table_name string, batch_index long, record_pos int, last boolean")
+    in_force = F.coalesce("last", ~F.col("table_name").isin([spec.table_name for spec in keyed]))
+    return (records.join(reduce(DataFrame.unionByName, last, nothing), place, "left")
+            .select(*place, in_force.alias("in_force")))
+
+
 def outcome_report(settings: DataFrame, specs: dict[str, TableSpec], store: TargetStore, quarantine: str) -> DataFrame:
     """One row per configured table: status, accepted, rejected and live rows.
 

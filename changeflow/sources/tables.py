@@ -6,7 +6,9 @@ A landing folder holds one Parquet dataset per table, named ``<table>.parquet``:
 * ``source_fields``: the ordered field list of every source table,
 * ``source_dictionary``: dictionary entries (key flag, type, domain, lengths),
 * ``replication_settings``: cleansing options and target names per table,
-* ``meter_commands``: throughput requests.
+* ``meter_commands``: throughput requests,
+* ``layout_messages``: a feed whose field list changes; each message names its list,
+* ``layout_fields``: those field lists.
 
 Schemas are declared, never inferred, so that a stream and a batch read of the
 same files agree and a malformed file fails instead of changing types.
@@ -62,12 +64,30 @@ METER_SCHEMA = T.StructType([
     T.StructField("command", T.StringType()),
 ])
 
+LAYOUT_MESSAGE_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("layout_no", T.IntegerType())])
+
+LAYOUT_FIELD_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("layout_no", T.IntegerType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("field_name", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("decimals", T.IntegerType()),
+    T.StructField("keyflag", T.StringType()),
+    T.StructField("abaptype", T.StringType()),
+    T.StructField("md_domname", T.StringType()),
+    T.StructField("abaplen", T.IntegerType()),
+    T.StructField("outputlen", T.IntegerType()),
+])
+
 SCHEMAS = {
     "change_messages": MESSAGE_SCHEMA,
     "source_fields": FIELD_SCHEMA,
     "source_dictionary": DICTIONARY_SCHEMA,
     "replication_settings": SETTINGS_SCHEMA,
     "meter_commands": METER_SCHEMA,
+    "layout_messages": LAYOUT_MESSAGE_SCHEMA,
+    "layout_fields": LAYOUT_FIELD_SCHEMA,
 }
 
 

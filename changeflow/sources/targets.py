@@ -3,7 +3,7 @@
 A target table is a folder ``<root>/<dataset>/<table>`` holding:
 
 * ``_table``: its definition (typed columns, primary key, clustering columns),
-  written once when the table is created;
+  written when the table is created, and again when it is extended;
 * ``v=<n>-<id>``: one complete version of a keyed table: every key's last change
   with its order columns and delete marker, hidden on read, so that later merges
   stay correct for late and replayed changes. A version becomes current once it is
@@ -125,24 +125,29 @@ class TargetStore:
             "keyless": not spec.keys,
         }
 
-    def ensure_table(self, spec: TableSpec) -> bool:
+    def ensure_table(self, spec: TableSpec, extend: bool = False) -> bool:
         """Create the table if absent; returns True when it was created.
 
-        An existing table is never altered; if its schema differs from the
-        spec the call raises, since positional records cannot be mapped onto it.
+        If an existing table has another schema the call raises, or with
+        ``extend`` stores a further definition, which holds from now on. Rows
+        written before have NULL in columns that are new since.
         """
         folder = self.table_dir(spec)
         wanted = self.definition(spec)
-        if self.fs.exists(f"{folder}/{DEFINITION}"):
-            stored = self.read_definition(spec)
-            if stored["schema"] != wanted["schema"]:
+        known = self._definitions(spec)
+        if known:
+            if self.read_definition(spec)["schema"] == wanted["schema"]:
+                return False
+            if not extend:
                 raise ValueError(f"{spec.target_table}: existing table has another schema")
-            return False
-        self.fs.write_text(f"{folder}/{DEFINITION}", json.dumps(wanted))
-        return True
+        self.fs.write_text(f"{folder}/{DEFINITION}{f'-{len(known):06d}' if known else ''}", json.dumps(wanted))
+        return not known
+
+    def _definitions(self, spec: TableSpec) -> list[str]:
+        return sorted(name for name in self.fs.list_names(self.table_dir(spec)) if name.startswith(DEFINITION))
 
     def read_definition(self, spec: TableSpec) -> dict:
-        return json.loads(self.fs.read_text(f"{self.table_dir(spec)}/{DEFINITION}"))
+        return json.loads(self.fs.read_text(f"{self.table_dir(spec)}/{self._definitions(spec)[-1]}"))
 
     def versions(self, spec: TableSpec) -> list[str]:
         """Names of the table's complete versions, the current one last."""
@@ -186,7 +191,6 @@ class TargetStore:
 
     def append_changes(self, changes: DataFrame, spec: TableSpec) -> str:
         """Store changes without touching the current version: what is written grows with them, not with the table."""
-        self.ensure_table(spec)
         if not spec.keys:
             return self.append_rows(changes, spec)
         part = new_part(f"{self.table_dir(spec)}/{CHANGES_FOLDER}")
@@ -195,7 +199,6 @@ class TargetStore:
 
     def merge(self, spec: TableSpec, changes: DataFrame | None = None) -> str | None:
         """Write the next version from the current one, all pending parts and ``changes``; None if there is nothing new."""
-        self.ensure_table(spec)
         if not spec.keys:
             return self.append_rows(changes, spec) if changes is not None else None
         parts = self.pending_parts(spec)
