@@ -21,15 +21,17 @@ SINK_DEFAULT_BYTES = 9 * 1024 * 1024
 
 
 def chunk_ids(sizes: str, cap: int) -> str:
-    """SQL: array of chunk numbers for an array of record sizes."""
-    step = (f"CASE WHEN acc.n = 0 THEN named_struct('chunk', 0, 'total', s, 'n', 1, 'ids', array(0)) "
-            f"WHEN s > {cap} OR acc.total > {cap} OR acc.total + s > {cap} "
-            "THEN named_struct('chunk', acc.chunk + 1, 'total', s, 'n', acc.n + 1, "
-            "'ids', concat(acc.ids, array(acc.chunk + 1))) "
-            "ELSE named_struct('chunk', acc.chunk, 'total', acc.total + s, 'n', acc.n + 1, "
-            "'ids', concat(acc.ids, array(acc.chunk))) END")
-    init = "named_struct('chunk', 0, 'total', CAST(0 AS BIGINT), 'n', 0, 'ids', CAST(array() AS ARRAY<INT>))"
-    return f"aggregate({sizes}, {init}, (acc, s) -> {step}, acc -> acc.ids)"
+    """SQL: array of chunk numbers for an array of record sizes.
+
+    The pass over the records collects only the positions where a chunk opens,
+    so its work is linear in the number of records.
+    """
+    opens = f"acc.n = 0 OR s > {cap} OR acc.total > {cap} OR acc.total + s > {cap}"
+    step = (f"CASE WHEN {opens} THEN named_struct('total', s, 'n', acc.n + 1, 'opens', concat(acc.opens, array(acc.n))) "
+            "ELSE named_struct('total', acc.total + s, 'n', acc.n + 1, 'opens', acc.opens) END")
+    init = "named_struct('total', CAST(0 AS BIGINT), 'n', 0, 'opens', CAST(array() AS ARRAY<INT>))"
+    ids = "flatten(transform(acc.opens, (a, i) -> array_repeat(i, coalesce(get(acc.opens, i + 1), acc.n) - a)))"
+    return f"aggregate({sizes}, {init}, (acc, s) -> {step}, acc -> {ids})"
 
 
 def size_capped_chunks(messages: DataFrame, cap: int = SINK_DEFAULT_BYTES) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions import csv as CSV
+from changeflow.operators.blocks import order_block
 from changeflow.plans import catalog as CAT
+from changeflow.plans.bounded import bounded_broadcast
 
 MARKER_KIND = "Element"
 
@@ -43,11 +45,7 @@ def replay_detection(messages: DataFrame) -> DataFrame:
             .where("copies > 1"))
 
 
-# Width of the send-order blocks used to split a table's suffix minimum.
-ORDER_BLOCK = 10_000_000_000
-
-
-def late_arrivals(messages: DataFrame, block: int = ORDER_BLOCK) -> DataFrame:
+def late_arrivals(messages: DataFrame) -> DataFrame:
     """Rows that landed after a row of the same table sent later.
 
     The bound for a row is the earliest landing among rows of its table with
@@ -58,7 +56,7 @@ def late_arrivals(messages: DataFrame, block: int = ORDER_BLOCK) -> DataFrame:
     """
     per_batch = (messages.groupBy("table_name", "batch_index")
                  .agg(F.min("received_at").alias("first_at"))
-                 .withColumn("_block", F.floor(F.col("batch_index") / F.lit(block))))
+                 .withColumn("_block", order_block(messages)))
     in_block = (Window.partitionBy("table_name", "_block").orderBy(F.col("batch_index").desc())
                 .rowsBetween(Window.unboundedPreceding, -1))
     local = per_batch.withColumn("_later_local", F.min("first_at").over(in_block))
@@ -116,7 +114,7 @@ def initial_load_status(messages: DataFrame) -> DataFrame:
 
 def provenance_tags(messages: DataFrame, settings: DataFrame) -> DataFrame:
     """Each message of a configured table tagged with its cleansing options."""
-    options = F.broadcast(settings.select(
+    options = bounded_broadcast(settings.select(
         "table_name", "mode", "alpha_conversion", CAT.alpha_list(settings).alias("alpha_columns"),
         "insert_timestamp"))
     return messages.join(options, "table_name").select(

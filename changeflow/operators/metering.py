@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import csv as CSV
 from changeflow.operators import messages as M
+from changeflow.operators.blocks import order_block
 
 KIB = 1024.0
 METRICS = ("lines", "bytes")
 UNITS = ("second", "hour", "total")
+COMMAND = (("command_id", "long"), ("valid", "boolean"), ("metric", "string"), ("unit", "string"))
 
 
 def measured(messages: DataFrame) -> DataFrame:
@@ -31,11 +33,12 @@ def traffic_totals(messages: DataFrame) -> DataFrame:
         (F.sum("_bytes") / KIB).alias("kib"))
 
 
-def meter(messages: DataFrame, observation: Observation) -> DataFrame:
+def meter(messages: DataFrame, observation: Observation | str) -> DataFrame:
     """Forward ``messages`` unchanged while counting messages, records, bytes.
 
-    The counts are collected by ``observation`` during the same pass that
-    forwards the rows (batch or streaming), with no second scan.
+    The counts are taken during the same pass that forwards the rows, with no
+    second scan. In batch ``observation`` collects them. A stream takes a name,
+    under which each micro-batch's progress reports its counts.
     """
     counted = measured(messages).observe(
         observation, F.count(F.lit(1)).alias("messages"),
@@ -61,46 +64,32 @@ def parse_command(command) -> dict:
     return {"valid": valid, "metric": F.when(valid, metric), "unit": F.when(valid, unit)}
 
 
-def throughput_report(messages: DataFrame, commands: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def throughput_report(messages: DataFrame, commands: DataFrame) -> DataFrame:
     """Answer each meter command with totals or rates up to its issue time.
 
-    An exact as-of sum without a global sort of the traffic: traffic is
-    pre-aggregated into dense fixed-width time buckets (one row per bucket of
-    the landing span, however much data lands), prefix sums run over that
-    small table, and only the command's own bucket is summed from message
-    rows, joined on the bucket number.
+    Traffic and commands are put in one order of time with running sums, traffic
+    first where times are equal. The order is cut into blocks of about equal
+    traffic; what earlier blocks hold is added from one row per block. So no
+    command is ever paired with messages and no task sorts all of them.
     """
-    width = bucket_seconds * 1_000_000
     traffic = measured(messages).select(
-        F.unix_micros("received_at").alias("t"), F.col("_records").alias("r"), F.col("_bytes").alias("b"),
-        F.floor(F.unix_micros("received_at") / width).alias("bucket"))
-    span = traffic.agg(F.min("t").alias("start"), F.min("bucket").alias("lo"), F.max("bucket").alias("hi"))
-    per_bucket = traffic.groupBy("bucket").agg(F.sum("r").alias("r"), F.sum("b").alias("b"))
-    dense = span.select(F.explode(F.sequence("lo", "hi")).alias("bucket"))
-    upto = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = (dense.join(per_bucket, "bucket", "left")
-                  .select("bucket", F.sum(F.coalesce("r", F.lit(0))).over(upto).alias("cum_r"),
-                          F.sum(F.coalesce("b", F.lit(0))).over(upto).alias("cum_b")))
-
+        F.unix_micros("received_at").alias("t"), F.lit(0).alias("asks"), F.col("_records").alias("r"), F.col("_bytes").alias("b"),
+        *(F.lit(None).cast(kind).alias(name) for name, kind in COMMAND))
     parsed = parse_command(F.col("command"))
-    cmds = (commands.select("command_id", F.unix_micros("issued_at").alias("issued"),
-                            *[v.alias(k) for k, v in parsed.items()])
-            .withColumn("bucket", F.floor(F.col("issued") / width))
-            .crossJoin(F.broadcast(span)))
-    # Whole buckets before the command's own: the prefix through bucket - 1,
-    # clamped to the landing span.
-    prior = F.least(F.col("bucket") - 1, F.col("hi"))
-    with_prior = cmds.withColumn("prior", prior).join(
-        cumulative.withColumnRenamed("bucket", "prior"), "prior", "left")
-    partial = (cmds.select("command_id", "issued", "bucket")
-               .join(traffic.select("bucket", "t", "r", "b"), "bucket")
-               .where(F.col("t") <= F.col("issued"))
-               .groupBy("command_id").agg(F.sum("r").alias("part_r"), F.sum("b").alias("part_b")))
-    totals = with_prior.join(partial, "command_id", "left").select(
-        "command_id", "valid", "metric", "unit",
-        ((F.col("issued") - F.col("start")) / 1_000_000.0).alias("elapsed_seconds"),
-        (F.coalesce("cum_r", F.lit(0)) + F.coalesce("part_r", F.lit(0))).alias("lines"),
-        ((F.coalesce("cum_b", F.lit(0)) + F.coalesce("part_b", F.lit(0))) / KIB).alias("kib"))
+    asked = commands.select(F.unix_micros("issued_at").alias("t"), F.lit(1).alias("asks"), F.lit(0).cast("long").alias("r"),
+                            F.lit(0).cast("long").alias("b"), "command_id", *[v.alias(k) for k, v in parsed.items()])
+    landed = messages.select(F.unix_micros("received_at").alias("t"))
+    rows = traffic.unionByName(asked).withColumn("block", order_block(landed, "t"))
+    so_far = Window.partitionBy("block").orderBy("t", "asks").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.select("*", F.sum("r").over(so_far).alias("r_here"), F.sum("b").over(so_far).alias("b_here")).where("asks = 1")
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = (rows.groupBy("block").agg(F.sum("r").alias("r"), F.sum("b").alias("b"), F.min(F.when(F.col("asks") == 0, F.col("t"))).alias("t"))
+              .select("block", F.coalesce(F.sum("r").over(earlier), F.lit(0)).alias("r_before"),
+                      F.coalesce(F.sum("b").over(earlier), F.lit(0)).alias("b_before"), F.min("t").over(everywhere).alias("start")))
+    totals = local.join(blocks, "block").select(
+        "command_id", "valid", "metric", "unit", ((F.col("t") - F.col("start")) / 1_000_000.0).alias("elapsed_seconds"),
+        (F.col("r_here") + F.col("r_before")).alias("lines"), ((F.col("b_here") + F.col("b_before")) / KIB).alias("kib"))
     total = F.when(F.col("metric") == "lines", F.col("lines").cast("double")).otherwise(F.col("kib"))
     elapsed = F.col("elapsed_seconds")
     value = (F.when(~F.col("valid"), F.lit(None))

@@ -8,7 +8,7 @@ report needs, and per-key counts go through a first aggregation on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions import cleansing as R
@@ -16,6 +16,7 @@ from changeflow.functions.sql import expr, lit
 from changeflow.operators import messages as M
 from changeflow.operators.annotate import keyed
 from changeflow.operators.decode import once_per_record
+from changeflow.plans.bounded import bounded_broadcast
 
 UPSERT, DELETE = "UPSERT", "DELETE"
 
@@ -78,20 +79,15 @@ def key_changes(annotated: DataFrame) -> DataFrame:
     return once.withColumnRenamed("batch_index", "_batch").withColumnRenamed("record_pos", "_pos")
 
 
-# Width of the send-order blocks a key's history is split into for
-# sequential checks: a hot key's changes spread over many blocks (tasks).
-ORDER_BLOCK = 10_000_000_000
-
-
-def change_sequences(changes: DataFrame, keys: list[str], block: int = ORDER_BLOCK) -> DataFrame:
+def change_sequences(changes: DataFrame, keys: list[str], block: Column) -> DataFrame:
     """Per change: the previous change type of its key and whether it landed
     after some later change of its key landed (by (_batch, _pos) order).
 
-    Skew-safe: windows run per (key, send-order block), so no task holds a
+    Skew-safe: windows run per key and ``block`` of send order, so no task holds a
     whole hot key; each block's first row and its suffix of later landings
     are completed from per-block summaries (one row per key and block).
     """
-    blocked = changes.withColumn("_block", F.floor(F.col("_batch") / F.lit(block)))
+    blocked = changes.withColumn("_block", block)
     in_block = Window.partitionBy(*keys, "_block").orderBy("_batch", "_pos")
     later_in_block = in_block.rowsBetween(1, Window.unboundedFollowing)
     local = blocked.select(
@@ -112,12 +108,12 @@ def change_sequences(changes: DataFrame, keys: list[str], block: int = ORDER_BLO
                          F.coalesce(F.col("landed") > later, F.lit(False)).alias("late"))
 
 
-def change_anomalies(annotated: DataFrame) -> DataFrame:
+def change_anomalies(annotated: DataFrame, block: Column) -> DataFrame:
     """Per keyed table: deletes of absent keys, re-inserts, late older changes."""
     # After collapsing copies, a record's landing time is its message's
     # earliest one.
     changes = key_changes(annotated).withColumnRenamed("received_at", "landed")
-    seq = change_sequences(changes, ["table_name", "clean_key"])
+    seq = change_sequences(changes, ["table_name", "clean_key"], block)
     prev = F.col("prev_type")
     flagged = seq.select(
         "table_name",
@@ -165,18 +161,22 @@ def distinct_keys_estimate(annotated: DataFrame) -> DataFrame:
 
 
 def batch_counts(annotated: DataFrame, messages: DataFrame, settings: DataFrame,
-                 field_counts: DataFrame) -> DataFrame:
-    """Per data message of a configured table: records, columns, accepted."""
+                 field_counts: DataFrame, complete: DataFrame) -> DataFrame:
+    """Per data message of a configured table: records, columns, accepted.
+
+    Nothing is written of tables that are not in ``complete``: their accepted is NULL.
+    """
     stats = M.unique_message_stats(messages).where(~M.is_marker(F.col("kind")))
-    configured = settings.select("table_name", "insert_timestamp").join(field_counts, "table_name", "left")
-    good = (annotated.where(~(F.col("complete") & F.col("rejected")))
+    configured = (settings.select("table_name", "insert_timestamp").join(field_counts, "table_name", "left")
+                  .join(complete.select("table_name", F.lit(True).alias("complete")), "table_name", "left"))
+    good = (annotated.where(F.col("complete") & ~F.col("rejected"))
             .groupBy("batch_index").agg(F.count_distinct("record_pos").alias("accepted")))
-    return (stats.join(F.broadcast(configured), "table_name")
+    return (stats.join(bounded_broadcast(configured), "table_name")
             .join(good, "batch_index", "left")
             .select("batch_index", "table_name", F.col("records").cast("int").alias("records"),
                     (F.coalesce(F.col("expected"), F.lit(0))
                      + F.col("insert_timestamp").cast("int")).cast("int").alias("columns"),
-                    F.coalesce(F.col("accepted"), F.lit(0)).cast("int").alias("accepted")))
+                    F.when(F.col("complete"), F.coalesce("accepted", F.lit(0))).cast("int").alias("accepted")))
 
 
 def lag_percentiles(annotated: DataFrame, accuracy: int = 10_000) -> DataFrame:

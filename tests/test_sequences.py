@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from changeflow.operators.quality import change_sequences
 
 SCHEMA = "table_name string, clean_key array<string>, _batch bigint, _pos int, change_type string, landed timestamp"
@@ -37,5 +39,5 @@ def test_blocks_do_not_change_the_result(spark):
     expected = model(rows)
     for block in (7_000, 50_000, 10**12):
         got = {(r.table_name, tuple(r.clean_key), r._batch, r._pos): (r.prev_type, r.late)
-               for r in change_sequences(df, ["table_name", "clean_key"], block).collect()}
+               for r in change_sequences(df, ["table_name", "clean_key"], F.floor(F.col("_batch") / block)).collect()}
         assert got == expected
