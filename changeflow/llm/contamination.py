@@ -12,35 +12,46 @@ Only built-in DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.llm.staging import staged
 from changeflow.plans.bounded import bounded_broadcast
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"  # scripts without spaces between words
 
 
 def _words(text_col: str) -> Column:
-    """Lower-case words; what is neither letter nor digit separates them."""
-    return F.filter(F.split(F.lower(text_col), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    """Lower-case words; what is neither letter nor digit separates them. A letter of a script without spaces is a word."""
+    text = F.lower(text_col)
+    apart = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED}\\p{{M}}*)", " $1 ")).otherwise(text)
+    return F.filter(F.split(apart, r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
 
-def _shingles(words: str, size: int, join) -> Column:
+def _shingles(words: str, size: int, join: Callable[..., Column]) -> Column:
     """``join`` of each run of ``size`` words; an empty array where there are fewer."""
     last = F.size(words) - size
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: join(
         *(F.get(words, i + k) for k in range(size))))).otherwise(F.array())
 
 
+def _all_shingles(words: str, sizes: Iterable[int], join: Callable[..., Column]) -> Column:
+    return F.concat(*(_shingles(words, size, join) for size in sizes))
+
+
 def _text_shingle(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
 
 def item_shingles(items: DataFrame, item_col: str, text_col: str, size: int) -> DataFrame:
-    """Distinct shingles of each item with their number ``total``."""
-    texts = items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), _words(text_col).alias("words"))
-    return (texts.select("item", F.explode(_shingles("words", size, _text_shingle)).alias("shingle")).distinct()
+    """Distinct shingles of each item with their number ``total``; an item of fewer than ``size`` words is one shingle."""
+    texts = items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), _words(text_col).alias("words")).where("size(words) > 0")
+    parts = F.when(F.size("words") < size, F.array(F.array_join("words", " "))).otherwise(_shingles("words", size, _text_shingle))
+    return (texts.select("item", F.explode(parts).alias("shingle")).distinct()
             .withColumn("total", F.count("*").over(Window.partitionBy("item"))))
 
 
@@ -50,25 +61,31 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     """Return ``(id_col, item_col, containment)`` where a document holds enough of an item.
 
     ``containment`` is the share of the item's distinct ``size``-word shingles
-    that the document holds, at least the given one. Case, punctuation and white
-    space do not matter. Items of fewer than ``size`` words are too short to
-    look for; null texts and rows with a null id match nothing. Texts that share
-    an id, and rows of one item, count as one.
+    that the document holds, at least the given one. An item of fewer words must
+    stand in the document as a whole. Case, punctuation and white space do not
+    matter; each letter of a script without spaces counts as a word. Null texts,
+    items without a letter or digit and rows with a null id match nothing. Texts
+    that share an id, and rows of one item, count as one.
     """
-    wanted = item_shingles(items, item_col, item_text_col, size)
+    wanted = staged(item_shingles(items, item_col, item_text_col, size), "item-shingles")
+    words_of = F.split("shingle", " ")
+    short = [r[0] for r in wanted.select(F.size(words_of).alias("words")).distinct().where(F.col("words") < size).collect()]
+    sizes = [size, *sorted(short)]
     by_hash = Window.partitionBy("item").orderBy("hash", "shingle")
-    sketches = (wanted.withColumn("hash", F.xxhash64(*(F.get(F.split("shingle", " "), k) for k in range(size))))
+    hashed = F.lit(None).cast("long")
+    for n in sizes:
+        hashed = F.when(F.size(words_of) == n, F.xxhash64(*(F.get(words_of, k) for k in range(n)))).otherwise(hashed)
+    sketches = (wanted.withColumn("hash", hashed)
                 .withColumn("place", F.row_number().over(by_hash))
                 .where(F.col("place") <= F.col("total") - F.ceil(F.col("total") * containment - 1e-9) + 1)
                 .select("hash", "item").distinct())
 
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), _words(text_col).alias("words"))
-    hashes = texts.select("doc", F.explode(_shingles("words", size, F.xxhash64)).alias("hash"))
-    found = hashes.join(bounded_broadcast(sketches), "hash").select("doc", "item").distinct()
+    hashes = texts.select("doc", F.explode(_all_shingles("words", sizes, F.xxhash64)).alias("hash"))
+    found = staged(hashes.join(bounded_broadcast(sketches), "hash").select("doc", "item").distinct(), "suspects")
 
-    suspects = found.select("doc").distinct()
-    held = (texts.join(suspects, "doc", "left_semi")
-            .select("doc", F.explode(_shingles("words", size, _text_shingle)).alias("shingle")))
+    held = (texts.join(bounded_broadcast(found.select("doc").distinct()), "doc", "left_semi")
+            .select("doc", F.explode(_all_shingles("words", sizes, _text_shingle)).alias("shingle")))
     exact = (held.join(bounded_broadcast(wanted), "shingle").select("doc", "item", "total", "shingle").distinct()
              .groupBy("doc", "item", "total").agg(F.count("*").alias("held")))
     return (exact.join(found, ["doc", "item"], "left_semi")
@@ -77,6 +94,6 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
-    """``docs`` without those that :func:`contained_items` reports."""
-    leaked = contained_items(docs, items, id_col, **how).select(F.col(id_col).alias("_leaked")).distinct()
-    return docs.join(leaked, F.col(id_col) == F.col("_leaked"), "left_anti")
+    """``docs`` without those that :func:`contained_items` reports; whatever other columns it has stay."""
+    leaked = contained_items(docs, items, id_col, **how).select(id_col).distinct()
+    return docs.join(leaked, id_col, "left_anti").select(*docs.columns)

@@ -118,15 +118,15 @@ def without_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     both id and text count as one document and are cut alike.
     """
     runs = repeated_runs(docs, id_col, text_col, min_words).groupBy("doc", "version").agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_runs")).select(
-        F.col("doc").alias("_doc"), F.col("version").alias("_version"), "_runs")
-    text, lines = F.col(text_col), F.split(F.col(text_col), "\n")
-    starts = F.concat(F.array(F.lit(0)), F.transform("_runs", lambda r: r["stop"] + 1))
-    stops = F.concat(F.transform("_runs", lambda r: r["start"]), F.array(F.size("_lines")))
-    kept = F.flatten(F.zip_with(starts, stops, lambda a, b: F.slice("_lines", a + 1, b - a)))
-    joined = docs.join(runs, (F.col(id_col) == F.col("_doc")) & (F.xxhash64(text) == F.col("_version")), "left")
-    return (joined.withColumn("_lines", F.when(F.col("_runs").isNotNull(), lines))
-            .withColumn(text_col, F.when(F.col("_runs").isNull(), text).otherwise(F.array_join(kept, "\n")))
-            .withColumn("lines_removed", F.coalesce(F.aggregate(
-                "_runs", F.lit(0), lambda n, r: n + r["stop"] - r["start"] + 1), F.lit(0)))
-            .drop("_doc", "_version", "_runs", "_lines"))
+        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
+    row = F.col("row")  # all columns of docs in one, so that none can clash with those used here
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(runs, (row[id_col] == F.col("doc")) & (F.xxhash64(row[text_col]) == F.col("version")), "left")
+    joined = joined.withColumn("lines", F.when(F.col("runs").isNotNull(), F.split(row[text_col], "\n")))
+    starts = F.concat(F.array(F.lit(0)), F.transform("runs", lambda r: r["stop"] + 1))
+    stops = F.concat(F.transform("runs", lambda r: r["start"]), F.array(F.size("lines")))
+    kept = F.flatten(F.zip_with(starts, stops, lambda a, b: F.slice("lines", a + 1, b - a)))
+    text = F.when(F.col("runs").isNull(), row[text_col]).otherwise(F.array_join(kept, "\n"))
+    removed = F.coalesce(F.aggregate("runs", F.lit(0), lambda n, r: n + r["stop"] - r["start"] + 1), F.lit(0))
+    return joined.select(*((text if c == text_col else row[c]).alias(c) for c in docs.columns if c != "lines_removed"),
+                         removed.alias("lines_removed"))

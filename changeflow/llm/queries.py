@@ -81,7 +81,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as stored in WARC archives and read back from them."""
     archives = staging_folder(spark, "archives")
     warc.write_archives(table(spark, folder, "pages"), archives)
-    return warc.stored_pages(warc.read_archives(spark, archives))
+    return warc.stored_pages(warc.read_archives(spark, archives, payloads=False))
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:

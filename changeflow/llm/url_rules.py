@@ -49,15 +49,17 @@ def with_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _alias_key(url: str) -> Column:
-    """Addresses that differ in scheme or fragment only are the same."""
-    host = F.regexp_extract(url, r"(?s)^[^:]*://([^/?#]*)", 1)
-    return F.concat(_lower_ascii(host), F.regexp_extract(url, r"(?s)^[^:]*://[^/?#]*([^#]*)", 1))
+    """Addresses that differ in scheme or fragment only are the same; null, an alias of nothing, without a host."""
+    rest = F.when(F.instr(url, "://") > 0, F.expr(AFTER_SCHEME.replace("url", url)))
+    host = F.regexp_extract(rest, r"^[^/?#]*", 0)
+    return F.when(host != "", F.concat(_lower_ascii(host), F.regexp_extract(rest, r"(?s)^[^/?#]*([^#]*)", 1)))
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(source, target)`` for each page with a canonical link or an immediate refresh to another address."""
     canonical = F.regexp_extract(F.regexp_extract(html_col, LINK_TAG, 0), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    refresh = F.regexp_extract(F.regexp_extract(html_col, REFRESH_TAG, 0), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    at_once = r"(?i)\bcontent\s*=\s*[\"']?\s*0*(?:\.0*)?\s*[;,]\s*url\s*=\s*[\"']?([^\"'\s>]+)"
+    refresh = F.regexp_extract(F.regexp_extract(html_col, REFRESH_TAG, 0), at_once, 1)
     source, target = F.col("source"), F.col("target")
     site = F.regexp_extract(source, r"^[^:]*://[^/?#]*", 0)
     resolved = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)

@@ -22,16 +22,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.staging import staged
+from changeflow.plans.bounded import bounded_broadcast
+
 LEAST_SHARED_BYTES = 100  # equal payloads from this size on are stored once
 ARCHIVE_BYTES = 16 << 20  # payload in one archive, about
 BATCH_BYTES = 8 << 20
-STEP_BYTES = 1 << 16
+ROW_BYTES = 500  # a record without its payload, about
+FIRST_STEP_BYTES, STEP_BYTES = 1 << 12, 1 << 16
 SUFFIX = ".warc.gz"
 BEGINNING = re.compile(rb"\x1f\x8b\x08|WARC/\d")
 VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 READ = ("archive string, position long, length long, problem string, record_type string, record_id string, "
-        "refers_to string, target_uri string, payload_digest string, payload binary")
+        "refers_to string, target_uri string, payload_digest string, payload_bytes long, payload binary")
 NAMES = [part.split()[0] for part in READ.split(", ")]
 
 
@@ -64,9 +68,11 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
                         F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    shared = (rows.where(F.length("payload") >= LEAST_SHARED_BYTES).groupBy("digest")
-              .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    total = rows.agg(F.sum(F.length("payload"))).first()[0] or 0
+    # Which page comes first is settled on narrow rows, so the payloads are shuffled once, into archives.
+    sizes = staged(rows.select("id", "digest", F.length("payload").cast("long").alias("size")), "digests")
+    shared = bounded_broadcast(sizes.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest")
+                               .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = pyarrow.fs.FileSystem.from_uri(folder)
@@ -106,27 +112,37 @@ def _record_at(data: bytes, position: int) -> tuple[dict, int]:
     if kind != "revisit" and len(digest) == 64 and hashlib.sha256(payload).hexdigest() != digest:
         raise ValueError("wrong payload digest")
     return {"record_type": kind, "record_id": headers.get("warc-record-id"), "refers_to": headers.get("warc-refers-to"),
-            "target_uri": headers.get("warc-target-uri"), "payload_digest": digest or None, "payload": payload}, end + 4
+            "target_uri": headers.get("warc-target-uri"), "payload_digest": digest or None,
+            "payload_bytes": len(payload), "payload": payload}, end + 4
 
 
 def _inflated(data: bytes, position: int) -> tuple[bytes, int, str | None]:
-    """What the gzip member at ``position`` holds, where it ends, and why it could not be read to its end."""
-    member, problem = zlib.decompressobj(31), "unfinished gzip member"
-    try:
-        plain = member.decompress(memoryview(data)[position:]) + member.flush()
-        return plain, len(data) - len(member.unused_data), None if member.eof else problem
-    except zlib.error as error:
-        problem = str(error)
-    # A failed call returns nothing, so the last bytes before the damage are read in ever smaller steps.
-    member, at, parts, step = zlib.decompressobj(31), position, [], STEP_BYTES
-    while step:
+    """What the gzip member at ``position`` holds, where it ends, and why it could not be read to its end.
+
+    The member is fed in steps: the decompressor copies whatever lies behind its end.
+    """
+    view, member, at, parts, step = memoryview(data), zlib.decompressobj(31), position, [], FIRST_STEP_BYTES
+    problem = None
+    while not member.eof and at < len(data) and step:
         before = member.copy()
         try:
-            parts.append(member.decompress(data[at:at + step]))
-            at += step
-        except zlib.error:
-            member, step = before, step // 2
-    return b"".join(parts), len(data), problem
+            parts.append(member.decompress(view[at:at + step]))
+            at = min(at + step, len(data))
+            step = min(2 * step, STEP_BYTES) if problem is None else step
+        except zlib.error as error:  # a failed call returns nothing, so the last bytes before the damage are read in ever smaller steps
+            member, step, problem = before, step // 2, problem or str(error)
+    if problem is None and not member.eof:
+        problem = "unfinished gzip member"
+    return b"".join(parts), len(data) if problem else at - len(member.unused_data), problem
+
+
+def _end_of(data: bytes, position: int, size: int) -> int:
+    """Where the compressed bytes end that the first ``size`` bytes of the member at ``position`` come from."""
+    view, member, at = memoryview(data), zlib.decompressobj(31), position
+    while size and at < len(data):
+        size -= len(member.decompress(view[at:at + STEP_BYTES], size))
+        at = min(at + STEP_BYTES, len(data)) - len(member.unconsumed_tail)
+    return at
 
 
 def _member_records(plain: bytes, proven: bool) -> Iterator[tuple[dict, int]]:
@@ -172,9 +188,7 @@ def salvage(data: bytes) -> Iterator[dict]:
                     raise ValueError(broken or (found[0][0]["problem"] if found else "empty gzip member"))
                 if broken:  # another member may begin anywhere after the last sound record
                     found = [(one, stop) for one, stop in found if stop <= sound]
-                    member = zlib.decompressobj(31)
-                    member.decompress(memoryview(data)[position:], sound - 1)  # the last byte could already meet the damage
-                    end = len(data) - len(member.unconsumed_tail)
+                    end = _end_of(data, position, sound - 1)  # the last byte could already meet the damage
             else:
                 found.append(_record_at(data, position))
                 end = found[0][1]
@@ -197,16 +211,19 @@ def salvage(data: bytes) -> Iterator[dict]:
         yield {"position": gap, "length": len(data) - gap, "problem": problem}
 
 
-def read_archives(spark: SparkSession, folder: str, pattern: str = "*" + SUFFIX) -> DataFrame:
-    """Records of all archives in ``folder``, compressed or not, and quarantined gaps (``problem`` is not null)."""
+def read_archives(spark: SparkSession, folder: str, pattern: str = "*" + SUFFIX, payloads: bool = True) -> DataFrame:
+    """Records of all archives in ``folder``, compressed or not, and quarantined gaps (``problem`` is not null).
+
+    Without ``payloads`` that column is null, and only what describes the records leaves the reader.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([(n, pa.int64() if n in ("position", "length") else pa.binary() if n == "payload" else pa.string()) for n in NAMES])
+        schema = pa.schema([(n, pa.int64() if n in ("position", "length", "payload_bytes") else pa.binary() if n == "payload" else pa.string()) for n in NAMES])
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 rows, size = [], 0
                 for row in salvage(content.as_py() or b""):
-                    rows.append({"archive": path} | row)
-                    size += len(row.get("payload") or b"")
+                    rows.append({"archive": path} | row | ({} if payloads else {"payload": None}))
+                    size += ROW_BYTES + len(rows[-1].get("payload") or b"")
                     if size > BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
@@ -222,9 +239,9 @@ def stored_pages(records: DataFrame) -> DataFrame:
     Size and digest of a revisit are those of the full payload that it refers to.
     """
     page = lambda c: F.expr(f"try_cast(regexp_extract({c}, '<urn:page:(.*)>', 1) AS long)")
-    sound = records.where("problem is null").select(
+    sound = staged(records.where("problem is null").select(
         page("record_id").alias("page_id"), page("refers_to").alias("refers_to"), "record_type", "payload_digest",
-        F.length("payload").cast("long").alias("size"))
+        F.col("payload_bytes").alias("size")), "records")
     revisits, full = sound.where("record_type = 'revisit'"), sound.where("record_type = 'response'")
     sizes = full.groupBy("payload_digest").agg(F.max("size").alias("full_size"))
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
