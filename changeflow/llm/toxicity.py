@@ -1,167 +1,211 @@
 """Toxicity scores from two class-conditional Kneser-Ney models of expressions.
 
-One model reads toxic documents, one ordinary ones. Both spell a word letter by
-letter after everything before it, with absolute discounting, and both back off
-to the same shared counts, which are gathered from every document. So a rare
-expression is judged by what it shares with more frequent ones, and an
-expression that neither class has evidence on costs both models the same.
+One model reads toxic documents, one ordinary ones. Each gives the probability of
+a word after the one before it: pairs of words are discounted, and what the
+discount frees goes to the word by itself. That one is spelled letter by letter,
+discounted again, and backs off to continuation counts that both models share:
+how many different words over all documents begin like this. So a rare expression
+is judged by what it has in common with more frequent ones, and one that neither
+class has evidence on costs both models the same.
+
+All counts are Spark tables. The shared one covers the whole corpus and grows with
+it; only differences of log-likelihoods for expressions of the labelled sample, which
+is bounded, go to the tasks that score.
 
 The two log-likelihoods are compared per word: over the whole text, over its
-most telling passage and for its most telling word. A logistic curve, fitted on
-labelled rows that the counts for it leave out, turns the three into a score.
+most telling passage and for its most telling word, for words alone and after the
+word before. A logistic curve, fitted on labelled rows that the counts for it leave
+out, turns these six into a score.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DISCOUNT = 0.75
-BACKOFF_WEIGHT = 5.0
-LEAST_DOCUMENTS = 5  # rarer beginnings of words are left to the shared counts
-SAMPLE_PER_CLASS = 3_000  # labelled documents of each class that are read at most
+from changeflow.llm.staging import staged
+
+DISCOUNT = 4.0  # documents; more than one, since near copies count as evidence several times
+LEAST_DOCUMENTS = 3  # rarer beginnings and pairs of words are left to what they back off to
+SAMPLE_PER_CLASS = 10_000  # labelled documents of each class that are read at most
 PASSAGE_WORDS = 10
 REMEMBERED_WORDS = 300_000
+PIECE_WORDS = 99_000  # words of one text that are looked up at once
 EDGE = ".,;:!?\"'()[]"
 END = "\x03"
-COMPARED = ["_whole", "_passage", "_word"]
+HASH_SEED = 42
+CLASSES = ("toxic", "ordinary")
+COMPARED = [f"{what}_{how}" for how in ("alone", "after") for what in ("whole", "passage", "word")]
+
+
+def _words(text: str) -> Column:
+    """Lower-case words without punctuation around them."""
+    bare = F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: F.trim(w, F.lit(EDGE)))
+    return F.filter(bare, lambda w: w != "")
+
+
+def _beginnings(word: str) -> Column:
+    """All beginnings of a word, the empty one and the marked whole word included."""
+    marked = F.concat(word, F.lit(END))
+    return F.transform(F.sequence(F.lit(0), F.length(marked)), lambda end: F.substring(marked, F.lit(1), end))
 
 
-def words_of(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+def labelled_sample(labels: DataFrame, id_col: str, label_col: str, per_class: int) -> tuple[DataFrame, float]:
+    """At most ``per_class`` ids of each class, in hash order, every fourth for calibration; and the toxic share of all labels."""
+    known = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(
+        F.max(F.col(label_col)).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    order = F.xxhash64("id")
+    parts = [known.where(F.col("toxic") == c).orderBy(order, "id").limit(per_class) for c in (0, 1)]
+    return (parts[0].unionByName(parts[1]).withColumn("calibrate", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(4)) == 0),
+            known.agg(F.avg("toxic")).first()[0] or 0.0)
 
 
-def labelled_sample(labels: DataFrame, id_col: str, label_col: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` ids of each class, in hash order, with every fourth kept for calibration."""
-    known = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(
-        F.max(F.col(label_col)).cast("int").alias("_toxic"))
-    order = F.xxhash64("_id")
-    parts = [known.where(F.col("_toxic") == c).orderBy(order, "_id").limit(per_class) for c in (0, 1)]
-    return parts[0].unionByName(parts[1]).withColumn("_calibrate", F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(4)) == 0)
+def continuations(docs: DataFrame) -> DataFrame:
+    """``(part, shared)``: how many different words over all of ``docs(text)`` begin with ``part``."""
+    every = docs.select(F.explode(_words("text")).alias("word")).groupBy("word").agg(F.lit(1).alias("one"))
+    return every.select(F.explode(_beginnings("word")).alias("part")).groupBy("part").agg(F.count("*").alias("shared"))
 
 
-def beginning_counts(texts: DataFrame) -> pd.DataFrame:
-    """Documents of each class by the words they hold, for every beginning of a word that is not too rare.
+def spelled_words(words: DataFrame, shared: DataFrame) -> DataFrame:
+    """``(part, toxic, ordinary)``: log-likelihood of each beginning of a word in either class.
 
-    A beginning counts once for each word that has it; calibration rows are counted apart.
+    ``words(word, toxic, ordinary)`` counts the documents that hold a word.
     """
-    word = F.explode(F.array_distinct(F.transform(
-        F.split(F.lower(F.coalesce("_text", F.lit(""))), r"\s+"), lambda w: F.trim(w, F.lit(EDGE)))))
-    ones = {f"{name}{part}": ((F.col("_toxic") == c) & (F.col("_calibrate") == held)).cast("long")
-            for name, c in (("toxic", 1), ("ordinary", 0)) for part, held in (("", False), ("_held", True))}
-    words = (texts.select("_toxic", "_calibrate", word.alias("word")).where("word <> ''").groupBy("word")
-             .agg(*(F.sum(v).alias(k) for k, v in ones.items())))
-    marked = F.concat("word", F.lit(END))
-    parts = F.explode(F.transform(F.sequence(F.lit(0), F.length(marked)), lambda end: F.substring(marked, F.lit(1), end)))
-    return (words.select(parts.alias("part"), *ones).groupBy("part").agg(*(F.sum(k).alias(k) for k in ones))
-            .where(sum(F.col(k) for k in ones) >= LEAST_DOCUMENTS).toArrow().to_pandas())
-
-
-def beginnings(counts: pd.DataFrame, held: bool) -> dict[str, tuple[int, int]]:
-    """Counts (toxic, ordinary) by beginning of a word, with or without the calibration rows."""
-    toxic, ordinary = (counts[c] + held * counts[f"{c}_held"] for c in ("toxic", "ordinary"))
-    often = toxic + ordinary >= LEAST_DOCUMENTS
-    return dict(zip(counts["part"][often], zip(toxic[often], ordinary[often], strict=True), strict=True))
-
-
-def log_ratios(counts: dict[str, tuple[int, int]], shared: dict[str, int]) -> dict[str, float]:
-    """For each beginning of a word, its log-likelihood in toxic text less that in ordinary text."""
-    ratios = {"": 0.0}
-    for part in sorted(counts, key=len):
-        parent = part[:-1]
-        if part and parent in ratios:
-            lower = BACKOFF_WEIGHT * (shared.get(part, 0) + 1) / (shared.get(parent, 0) + 2)
-            toxic, ordinary = ((max(n - DISCOUNT, 0) + lower) / (total + BACKOFF_WEIGHT)
-                               for n, total in zip(counts[part], counts[parent], strict=True))
-            ratios[part] = ratios[parent] + math.log(toxic / ordinary)
-    return ratios
-
-
-def longest_known(word: str, known) -> str:
-    """The longest beginning of ``word`` that ``known`` holds along with all shorter ones."""
-    marked, end = word.strip(EDGE) + END, 0
-    while end < len(marked) and marked[:end + 1] in known:
-        end += 1
-    return marked[:end]
-
-
-def shared_counts(texts: DataFrame, parts: set[str]) -> dict[str, int]:
-    """How often words begin with each of ``parts`` over all documents."""
-    known = texts.sparkSession.sparkContext.broadcast(parts)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        deepest: Counter = Counter()
-        words: Counter = Counter()
-
-        def settle():
-            for word, n in words.items():
-                deepest[longest_known(word, known.value)] += n
-            words.clear()
+    counts = (words.select(F.explode(_beginnings("word")).alias("part"), *CLASSES).groupBy("part").agg(*(F.sum(c).alias(c) for c in CLASSES))
+              .where(F.col("toxic") + F.col("ordinary") >= LEAST_DOCUMENTS))
+    counts = staged(counts.join(shared, "part", "left").withColumn("parent", F.expr("substring(part, 1, length(part) - 1)")), "beginnings")
+    taken = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) for c in CLASSES}
+    freed = counts.where("part <> ''").groupBy("parent").agg(*(F.sum(taken[c]).alias(f"taken_{c}") for c in CLASSES))
+    above = counts.select(F.col("part").alias("parent"), *(F.col(c).alias(f"all_{c}") for c in CLASSES), F.col("shared").alias("all_shared"))
+    lower = (F.coalesce("shared", F.lit(0)) + 1) / (F.coalesce("all_shared", F.lit(0)) + 2)
+
+    def step(c: str) -> Column:
+        known = F.greatest(F.col(f"all_{c}"), F.lit(1))
+        return F.log(taken[c] / known + (1 - F.col(f"taken_{c}") / known) * lower)
+
+    steps = counts.where("part <> ''").join(above, "parent").join(freed, "parent").select(
+        F.col("part").alias("beginning"), *(step(c).alias(c) for c in CLASSES))
+    chain = F.expr("transform(sequence(1, length(part)), i -> substring(part, 1, i))")
+    return (counts.where("part <> ''").select("part", F.explode(chain).alias("beginning")).join(steps, "beginning")
+            .groupBy("part").agg(*(F.sum(c).alias(c) for c in CLASSES)))
 
-        for batch in batches:
-            for text in batch.column(0):
-                words.update(words_of(text.as_py()))
-                if len(words) > REMEMBERED_WORDS:
-                    settle()
-        settle()
-        yield pa.RecordBatch.from_pydict({"part": pa.array(deepest.keys(), pa.string()),
-                                          "n": pa.array(deepest.values(), pa.int64())})
-
-    totals: Counter = Counter()
-    found = texts.mapInArrow(count, "part string, n long").groupBy("part").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    for part, n in zip(found["part"], found["n"], strict=True):
-        for end in range(len(part) + 1):
-            totals[part[:end]] += n
-    return totals
-
-
-class Comparison:
-    """Compares the two models on texts; remembers the words it has seen lately."""
-
-    def __init__(self, ratios: dict[str, float]):
-        self.ratios, self.seen = ratios, {}
-
-    def of_word(self, word: str) -> float:
-        value = self.seen.get(word)
-        if value is None:
-            if len(self.seen) >= REMEMBERED_WORDS:
-                self.seen.clear()
-            value = self.seen[word] = self.ratios[longest_known(word, self.ratios)]
-        return value
-
-    def features(self, text: str | None) -> tuple[float, float, float]:
-        each = np.array([self.of_word(w) for w in words_of(text)])
-        if not len(each):
-            return 0.0, 0.0, 0.0
-        sums = np.concatenate([[0.0], np.cumsum(each)])
-        width = min(PASSAGE_WORDS, len(each))
-        return sums[-1] / len(each), (sums[width:] - sums[:-width]).max() / PASSAGE_WORDS, each.max()
-
-
-def compared(texts: DataFrame, ratios: dict[str, float], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``texts(..., _text)`` with the three comparisons of each text."""
-    shared = texts.sparkSession.sparkContext.broadcast(ratios)
+
+def _name(word: str) -> Column:
+    return F.xxhash64(word)
+
+
+def _pair_name(first: Column, second: Column) -> Column:
+    return F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)).bitwiseXOR(second)
+
+
+def paired_words(pairs: DataFrame, spelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the word before adds to the difference of log-likelihoods: ``(pair, adds)``, and ``(word, adds)`` before any other word.
+
+    ``pairs(first, second, toxic, ordinary)`` counts the documents that hold two words side by side.
+    """
+    kept = F.col("toxic") + F.col("ordinary") >= LEAST_DOCUMENTS
+    taken = {c: F.when(kept, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))).otherwise(0.0) for c in CLASSES}
+    before = staged(pairs.groupBy("first").agg(*(F.sum(c).alias(f"all_{c}") for c in CLASSES), *(F.sum(taken[c]).alias(f"taken_{c}") for c in CLASSES))
+                    .where(F.col("all_toxic") + F.col("all_ordinary") >= LEAST_DOCUMENTS), "contexts")
+    left = {c: 1 - F.col(f"taken_{c}") / F.greatest(F.col(f"all_{c}"), F.lit(1)) for c in CLASSES}
+    alone = spelled.select(F.col("part").alias("marked"), *(F.exp(c).alias(f"alone_{c}") for c in CLASSES))
+    chance = {c: taken[c] / F.greatest(F.col(f"all_{c}"), F.lit(1)) + left[c] * F.col(f"alone_{c}") for c in CLASSES}
+    known = pairs.where(kept).join(before, "first").join(alone, F.concat("second", F.lit(END)) == F.col("marked"))
+    difference = F.log(chance["toxic"] / chance["ordinary"]) - F.log(F.col("alone_toxic") / F.col("alone_ordinary"))
+    return (known.select(_pair_name(_name("first"), _name("second")).alias("pair"), difference.alias("adds")),
+            before.select(F.col("first").alias("word"), F.log(left["toxic"] / left["ordinary"]).alias("adds")))
+
+
+@dataclass
+class Differences:
+    """Log-likelihood in toxic less that in ordinary text: of beginnings of words, and what pairs and first words add."""
+
+    parts: pa.Table
+    contexts: pa.Table
+    pairs: np.ndarray
+    adds: np.ndarray
+
+
+def differences(counted: tuple[DataFrame, DataFrame], shared: DataFrame, held: bool) -> Differences:
+    """The models' comparison from the labelled sample's counts, with or without its calibration rows."""
+    words, pairs = (df.select(*keys, *((F.col(c) + F.col(f"{c}_held") if held else F.col(c)).alias(c) for c in CLASSES)).where("toxic + ordinary > 0")
+                    for df, keys in zip(counted, (["word"], ["first", "second"]), strict=True))
+    spelled = staged(spelled_words(words, shared), "spelled-words")
+    known, contexts = paired_words(pairs, spelled)
+    table = known.groupBy("pair").agg(F.first("adds").alias("adds")).orderBy("pair").toArrow()
+    return Differences(spelled.select("part", (F.col("toxic") - F.col("ordinary")).alias("adds")).toArrow(), contexts.toArrow(),
+                       table["pair"].to_numpy(), table["adds"].to_numpy())
+
+
+class Comparison(dict):
+    """Compares the two models on texts. Maps words it has seen lately to rows of its arrays."""
+
+    def __init__(self, known: Differences):
+        self.parts = {"": 0.0, **dict(zip(known.parts["part"].to_pylist(), known.parts["adds"].to_pylist(), strict=True))}
+        self.contexts = dict(zip(known.contexts["word"].to_pylist(), known.contexts["adds"].to_pylist(), strict=True))
+        self.pairs, self.adds = known.pairs, known.adds
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.names = np.empty(REMEMBERED_WORDS, np.uint64)
+        self.values = np.empty((2, REMEMBERED_WORDS))
+
+    def __missing__(self, raw: str) -> int:
+        word = raw.strip(EDGE)
+        marked, end = word + END, 0
+        while end < len(marked) and marked[:end + 1] in self.parts:
+            end += 1
+        row = self[raw] = len(self)
+        self.names[row] = xxhash.xxh64_intdigest(word.encode(), HASH_SEED)
+        self.values[:, row] = self.parts[marked[:end]], self.contexts.get(word, 0.0)
+        return row
+
+    def features(self, text: str | None) -> list[float]:
+        words = [w for w in (text or "").lower().split() if w.strip(EDGE)]
+        if not words:
+            return [0.0] * len(COMPARED)
+        each = np.zeros((2, len(words)))  # words alone, and after the word before
+        for begin in range(0, len(words), PIECE_WORDS):
+            if len(self) >= REMEMBERED_WORDS - PIECE_WORDS:
+                self.forget()
+            first = max(begin - 1, 0)  # the last word of the piece before
+            rows = np.fromiter(map(self.__getitem__, words[first:begin + PIECE_WORDS]), int)
+            names, (alone, before) = self.names[rows], self.values[:, rows]
+            after = alone.copy()
+            if len(self.pairs):
+                pairs = ((names[:-1] << np.uint64(1) | names[:-1] >> np.uint64(63)) ^ names[1:]).view(np.int64)
+                place = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+                after[1:] += np.where(self.pairs[place] == pairs, self.adds[place], before[:-1])
+            each[:, begin:begin + PIECE_WORDS] = np.stack([alone, after])[:, begin - first:]
+        sums = np.concatenate([np.zeros((2, 1)), np.cumsum(each, 1)], 1)
+        width = min(PASSAGE_WORDS, len(words))
+        found = sums[:, -1] / len(words), (sums[:, width:] - sums[:, :-width]).max(1) / PASSAGE_WORDS, each.max(1)
+        return np.stack(found, 1).reshape(-1).tolist()
+
+
+def compared(texts: DataFrame, known: Differences) -> DataFrame:
+    """``texts(row, text)`` as ``row`` with the comparisons of each text."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = Comparison(shared.value)
         for batch in batches:
-            found = np.array([models.features(t.as_py()) for t in batch.column(len(keep))]).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *(pa.array(found[:, i]) for i in range(3))],
-                                             names=[*keep, *COMPARED])
+            found = np.array([models.features(t.as_py()) for t in batch.column(1)]).reshape(-1, len(COMPARED))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(found[:, i]) for i in range(len(COMPARED)))], names=["row", *COMPARED])
 
-    kept = texts.select(*keep)
-    schema = T.StructType([*kept.schema.fields, *(T.StructField(c, T.DoubleType()) for c in COMPARED)])
-    return texts.select(*keep, "_text").mapInArrow(score, schema)
+    schema = T.StructType([texts.schema["row"], *(T.StructField(c, T.DoubleType()) for c in COMPARED)])
+    return texts.select("row", "text").mapInArrow(score, schema)
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -169,29 +213,43 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """``docs`` with ``score_col``, from 0 to 1: the higher, the likelier the text is toxic.
 
     ``labels(id_col, label_col)`` gives 1 for toxic and 0 for ordinary rows; at
-    most ``per_class`` of each are learned from, which bounds the models. Other
+    most ``per_class`` of each are learned from, which bounds the models. The
+    score allows for how common toxic rows are among all labels. Other
     labels, null ids and labels without a text are ignored; an id with several
     labels takes the largest. The shared backoff counts cover all documents.
     Null and empty texts get the score of a text that says nothing. Without
-    labels of both classes every score is 0. Each row of ``docs`` is kept; a
-    column of it named like ``score_col`` is replaced.
+    labels of both classes every score is 0. Each row of ``docs`` is kept, and so
+    are its other columns, whatever their names; one named like ``score_col`` is
+    replaced.
     """
     columns = [c for c in docs.columns if c != score_col]
-    texts = docs.select(*columns, F.col(text_col).alias("_text"))
-    sample = labelled_sample(labels, id_col, label_col, per_class)
-    read = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(sample), "_id")
-    counts = beginning_counts(read)
-    fit, full = beginnings(counts, held=False), beginnings(counts, held=True)
-    if not (any(t for t, _ in fit.values()) and any(o for _, o in fit.values())):
+    sample, share = labelled_sample(labels, id_col, label_col, per_class)
+    read = staged(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id"), "labelled-texts")
+    ones = {f"{name}{part}": ((F.col("toxic") == c) & (F.col("calibrate") == held)).cast("long")
+            for name, c in (("toxic", 1), ("ordinary", 0)) for part, held in (("", False), ("_held", True))}
+    lists = read.select(_words("text").alias("words"), *(v.alias(k) for k, v in ones.items()))
+    present = lists.agg(F.max("toxic"), F.max("ordinary")).first()
+    if not (present[0] and present[1]):
         return docs.select(*columns, F.lit(0.0).alias(score_col))
-    shared = shared_counts(texts.select("_text"), set(full) | set(fit))
-
-    held = compared(read.where("_calibrate"), log_ratios(fit, shared), ["_toxic"]).collect()
+    sums = [F.sum(k).alias(k) for k in ones]
+    words = lists.select(F.explode(F.array_distinct("words")).alias("word"), *ones).groupBy("word").agg(*sums)
+    rest = F.greatest(F.size("words") - 1, F.lit(0))
+    beside = F.zip_with(F.slice("words", F.lit(1), rest), F.slice("words", F.lit(2), rest), lambda a, b: F.struct(a.alias("first"), b.alias("second")))
+    pairs = lists.select(F.explode(F.array_distinct(beside)).alias("pair"), *ones).groupBy("pair.first", "pair.second").agg(*sums)
+    counted = staged(words, "words"), staged(pairs, "pairs")
+    shared = staged(continuations(docs.select(F.col(text_col).alias("text"))), "continuations")
+
+    fit = differences(counted, shared, held=False)
+    held = compared(read.where("calibrate").select(F.col("toxic").alias("row"), "text"), fit).collect()
     intercept, weights = -4.0, [1.0] * len(COMPARED)  # for want of calibration rows of both classes
-    if {r["_toxic"] for r in held} == {0, 1}:
+    if {r["row"] for r in held} == {0, 1}:
         frame = docs.sparkSession.createDataFrame(
-            [(float(r["_toxic"]), Vectors.dense([r[c] for c in COMPARED])) for r in held], ["label", "features"])
+            [(float(r["row"]), Vectors.dense([r[c] for c in COMPARED])) for r in held], ["label", "features"])
         model = LogisticRegression(regParam=1e-3).fit(frame.coalesce(1))
-        intercept, weights = model.intercept, model.coefficients.toArray()
+        drawn = sum(r["row"] for r in held) / len(held)
+        intercept = model.intercept + math.log(share / (1 - share)) - math.log(drawn / (1 - drawn))
+        weights = model.coefficients.toArray()
     line = F.lit(float(intercept)) + sum(F.col(c) * float(w) for c, w in zip(COMPARED, weights, strict=True))
-    return compared(texts, log_ratios(full, shared), columns).select(*columns, (1 / (1 + F.exp(-line))).alias(score_col))
+    rows = docs.select(F.struct(*columns).alias("row"), F.col(text_col).alias("text"))
+    return compared(rows, differences(counted, shared, held=True)).select(
+        *(F.col("row")[c].alias(c) for c in columns), (1 / (1 + F.exp(-line))).alias(score_col))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 import re
 import time
 
 import pytest
 
-from changeflow.llm import contamination, line_runs, url_rules, warc
+from changeflow.llm import contamination, line_runs, toxicity, url_rules, warc
 from changeflow.llm.staging import staging_folder
 
 UNSPACED = "[\u4e00-\u9fff]"
@@ -98,3 +99,23 @@ def test_only_addresses_have_aliases_and_only_immediate_refreshes_make_them(spar
     rules = spark.createDataFrame([("net/", "block")], "rule string, action string")
     verdicts = {r.page_id: r.verdict for r in url_rules.judged_urls(pages, rules).collect()}
     assert verdicts == {1: "allow", 2: "block", 3: "allow", 4: "allow", 5: "block", 6: "block", 7: "block"}
+
+
+def test_a_phrase_of_ordinary_words_is_found(spark):
+    """Two ordinary words that are toxic only side by side. All texts are made up."""
+    words = [f"w{i}" for i in range(30)]
+
+    def text(i, toxic):
+        rng = random.Random(i)
+        rest = rng.choices(words, k=20)
+        place = rng.randrange(1, 9)
+        return " ".join([*rest[:place], "red", "rag", *rest[place:]] if toxic else [*rest[:place], "rag", *rest[place:place + 6], "red", *rest[place + 6:]])
+
+    rows = [(i, text(i, i % 3 == 0), "row", "x") for i in range(600)]
+    docs = spark.createDataFrame([*rows, (None, None, "", "y"), (900, "", None, None)], "doc_id long, text string, row string, _text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(400)] + [(5, None), (None, 1)], "doc_id long, toxic int")
+    found = toxicity.with_toxicity(docs, labels)
+    assert found.columns == [*docs.columns, "toxicity"] and found.count() == len(rows) + 2
+    unseen = {r.doc_id: r.toxicity for r in found.where("doc_id between 400 and 600").collect()}
+    toxic, ordinary = ([s for i, s in unseen.items() if (i % 3 == 0) == kind] for kind in (True, False))
+    assert sum(t > o for t in toxic for o in ordinary) > 0.9 * len(toxic) * len(ordinary)

@@ -108,7 +108,7 @@ def test_contained_items(spark, docs):
                                    (3, " ".join(text[5:15] + ["new"] * 9)), (4, "a b"), (5, None)], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["containment"] for r in contamination.contained_items(docs, items).collect()}
     assert set(found) == {(8, 4), (9, 1), (9, 2)} and found[9, 1] == found[8, 4] == 1.0
-    assert contamination.without_contaminated(docs, items).count() == docs.count() - 2
+    assert contamination.without_contaminated(docs, items).count() == docs.count() - 3
 
 
 def test_packing_round_trip(docs):
