@@ -21,12 +21,14 @@ out, turns these six into a score.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
@@ -41,6 +43,7 @@ SAMPLE_PER_CLASS = 10_000  # labelled documents of each class that are read at m
 PASSAGE_WORDS = 10
 REMEMBERED_WORDS = 300_000
 PIECE_WORDS = 99_000  # words of one text that are looked up at once
+NEAR = 1 << 22
 EDGE = ".,;:!?\"'()[]"
 END = "\x03"
 HASH_SEED = 42
@@ -111,8 +114,9 @@ def _pair_name(first: Column, second: Column) -> Column:
 def paired_words(pairs: DataFrame, spelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What the word before adds to the difference of log-likelihoods: ``(pair, adds)``, and ``(word, adds)`` before any other word.
 
-    ``pairs(first, second, toxic, ordinary)`` counts the documents that hold two words side by side.
+    ``pairs(both, toxic, ordinary)`` counts the documents that hold two words side by side.
     """
+    pairs = pairs.withColumn("first", F.substring_index("both", " ", 1)).withColumn("second", F.substring_index("both", " ", -1))
     kept = F.col("toxic") + F.col("ordinary") >= LEAST_DOCUMENTS
     taken = {c: F.when(kept, F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))).otherwise(0.0) for c in CLASSES}
     before = staged(pairs.groupBy("first").agg(*(F.sum(c).alias(f"all_{c}") for c in CLASSES), *(F.sum(taken[c]).alias(f"taken_{c}") for c in CLASSES))
@@ -139,7 +143,7 @@ class Differences:
 def differences(counted: tuple[DataFrame, DataFrame], shared: DataFrame, held: bool) -> Differences:
     """The models' comparison from the labelled sample's counts, with or without its calibration rows."""
     words, pairs = (df.select(*keys, *((F.col(c) + F.col(f"{c}_held") if held else F.col(c)).alias(c) for c in CLASSES)).where("toxic + ordinary > 0")
-                    for df, keys in zip(counted, (["word"], ["first", "second"]), strict=True))
+                    for df, keys in zip(counted, (["word"], ["both"]), strict=True))
     spelled = staged(spelled_words(words, shared), "spelled-words")
     known, contexts = paired_words(pairs, spelled)
     table = known.groupBy("pair").agg(F.first("adds").alias("adds")).orderBy("pair").toArrow()
@@ -154,12 +158,14 @@ class Comparison(dict):
         self.parts = {"": 0.0, **dict(zip(known.parts["part"].to_pylist(), known.parts["adds"].to_pylist(), strict=True))}
         self.contexts = dict(zip(known.contexts["word"].to_pylist(), known.contexts["adds"].to_pylist(), strict=True))
         self.pairs, self.adds = known.pairs, known.adds
+        self.near = np.zeros(NEAR, bool)  # spares most pairs the search
+        self.near[self.pairs & (NEAR - 1)] = True
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.names = np.empty(REMEMBERED_WORDS, np.uint64)
-        self.values = np.empty((2, REMEMBERED_WORDS))
+        self.values = np.empty((3, REMEMBERED_WORDS))
 
     def __missing__(self, raw: str) -> int:
         word = raw.strip(EDGE)
@@ -168,38 +174,57 @@ class Comparison(dict):
             end += 1
         row = self[raw] = len(self)
         self.names[row] = xxhash.xxh64_intdigest(word.encode(), HASH_SEED)
-        self.values[:, row] = self.parts[marked[:end]], self.contexts.get(word, 0.0)
+        self.values[:, row] = self.parts[marked[:end]], self.contexts.get(word, 0.0), word != ""
         return row
 
-    def features(self, text: str | None) -> list[float]:
-        words = [w for w in (text or "").lower().split() if w.strip(EDGE)]
-        if not words:
-            return [0.0] * len(COMPARED)
-        each = np.zeros((2, len(words)))  # words alone, and after the word before
+    def _looked_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Names and values of the words, without those that are punctuation only."""
+        names, values = [], []
         for begin in range(0, len(words), PIECE_WORDS):
             if len(self) >= REMEMBERED_WORDS - PIECE_WORDS:
                 self.forget()
-            first = max(begin - 1, 0)  # the last word of the piece before
-            rows = np.fromiter(map(self.__getitem__, words[first:begin + PIECE_WORDS]), int)
-            names, (alone, before) = self.names[rows], self.values[:, rows]
-            after = alone.copy()
-            if len(self.pairs):
-                pairs = ((names[:-1] << np.uint64(1) | names[:-1] >> np.uint64(63)) ^ names[1:]).view(np.int64)
-                place = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-                after[1:] += np.where(self.pairs[place] == pairs, self.adds[place], before[:-1])
-            each[:, begin:begin + PIECE_WORDS] = np.stack([alone, after])[:, begin - first:]
-        sums = np.concatenate([np.zeros((2, 1)), np.cumsum(each, 1)], 1)
-        width = min(PASSAGE_WORDS, len(words))
-        found = sums[:, -1] / len(words), (sums[:, width:] - sums[:, :-width]).max(1) / PASSAGE_WORDS, each.max(1)
+            rows = np.fromiter(map(self.__getitem__, words[begin:begin + PIECE_WORDS]), int)
+            rows = rows[self.values[2, rows] > 0]
+            names.append(self.names[rows])
+            values.append(self.values[:2, rows])
+        return (np.concatenate(names), np.concatenate(values, 1)) if names else (np.empty(0), np.empty((2, 0)))
+
+    def features(self, text: str | None) -> list[float]:
+        names, (alone, before) = self._looked_up((text or "").lower().split())
+        if not len(names):
+            return [0.0] * len(COMPARED)
+        after = alone.copy()
+        if len(self.pairs):
+            pairs = ((names[:-1] << np.uint64(1) | names[:-1] >> np.uint64(63)) ^ names[1:]).view(np.int64)
+            adds = before[:-1].copy()
+            near = np.flatnonzero(self.near[pairs & (NEAR - 1)])
+            place = np.minimum(np.searchsorted(self.pairs, pairs[near]), len(self.pairs) - 1)
+            same = self.pairs[place] == pairs[near]
+            adds[near[same]] = self.adds[place[same]]
+            after[1:] += adds
+        sums = np.concatenate([np.zeros((2, 1)), np.cumsum([alone, after], 1)], 1)
+        width = min(PASSAGE_WORDS, len(names))
+        found = sums[:, -1] / len(names), (sums[:, width:] - sums[:, :-width]).max(1) / PASSAGE_WORDS, (alone.max(), after.max())
         return np.stack(found, 1).reshape(-1).tolist()
 
 
+_loaded: dict[str, Comparison] = {}
+
+
+def _comparison(name: str, known: Broadcast) -> Comparison:
+    """The comparison called ``name``; built once in each Python process, not in each task."""
+    if name not in _loaded:
+        _loaded.clear()
+        _loaded[name] = Comparison(known.value)
+    return _loaded[name]
+
+
 def compared(texts: DataFrame, known: Differences) -> DataFrame:
     """``texts(row, text)`` as ``row`` with the comparisons of each text."""
-    shared = texts.sparkSession.sparkContext.broadcast(known)
+    shared, name = texts.sparkSession.sparkContext.broadcast(known), uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = Comparison(shared.value)
+        models = _comparison(name, shared)
         for batch in batches:
             found = np.array([models.features(t.as_py()) for t in batch.column(1)]).reshape(-1, len(COMPARED))
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(found[:, i]) for i in range(len(COMPARED)))], names=["row", *COMPARED])
@@ -234,8 +259,8 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     sums = [F.sum(k).alias(k) for k in ones]
     words = lists.select(F.explode(F.array_distinct("words")).alias("word"), *ones).groupBy("word").agg(*sums)
     rest = F.greatest(F.size("words") - 1, F.lit(0))
-    beside = F.zip_with(F.slice("words", F.lit(1), rest), F.slice("words", F.lit(2), rest), lambda a, b: F.struct(a.alias("first"), b.alias("second")))
-    pairs = lists.select(F.explode(F.array_distinct(beside)).alias("pair"), *ones).groupBy("pair.first", "pair.second").agg(*sums)
+    beside = F.zip_with(F.slice("words", F.lit(1), rest), F.slice("words", F.lit(2), rest), lambda a, b: F.concat_ws(" ", a, b))
+    pairs = lists.select(F.explode(F.array_distinct(beside)).alias("both"), *ones).groupBy("both").agg(*sums)
     counted = staged(words, "words"), staged(pairs, "pairs")
     shared = staged(continuations(docs.select(F.col(text_col).alias("text"))), "continuations")
 
