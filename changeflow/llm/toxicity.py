@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -75,7 +76,8 @@ def labelled_sample(labels: DataFrame, id_col: str, label_col: str, per_class: i
 
 def continuations(docs: DataFrame) -> DataFrame:
     """``(part, shared)``: how many different words over all of ``docs(text)`` begin with ``part``."""
-    every = docs.select(F.explode(_words("text")).alias("word")).groupBy("word").agg(F.lit(1).alias("one"))
+    raw = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("raw")).distinct()  # fewer words to strip of punctuation
+    every = raw.select(F.trim("raw", F.lit(EDGE)).alias("word")).where("word <> ''").distinct()
     return every.select(F.explode(_beginnings("word")).alias("part")).groupBy("part").agg(F.count("*").alias("shared"))
 
 
@@ -163,18 +165,26 @@ class Comparison(dict):
         self.forget()
 
     def forget(self) -> None:
+        """Make room for other words. Single values are set through the arrays, many are read at once through numpy."""
         self.clear()
-        self.names = np.empty(REMEMBERED_WORDS, np.uint64)
-        self.values = np.empty((3, REMEMBERED_WORDS))
+        self.cells = array("Q", bytes(8 * REMEMBERED_WORDS)), *(array("d", bytes(8 * REMEMBERED_WORDS)) for _ in range(3))
+        self.names, *values = (np.frombuffer(cells, cells.typecode) for cells in self.cells)
+        self.alone, self.before, self.real = values
 
     def __missing__(self, raw: str) -> int:
         word = raw.strip(EDGE)
-        marked, end = word + END, 0
-        while end < len(marked) and marked[:end + 1] in self.parts:
-            end += 1
+        marked = word + END
+        known, beyond = 0, len(marked) + 1  # each beginning of a known part is known too
+        while beyond - known > 1:
+            middle = (known + beyond) // 2
+            if marked[:middle] in self.parts:
+                known = middle
+            else:
+                beyond = middle
         row = self[raw] = len(self)
-        self.names[row] = xxhash.xxh64_intdigest(word.encode(), HASH_SEED)
-        self.values[:, row] = self.parts[marked[:end]], self.contexts.get(word, 0.0), word != ""
+        names, alone, before, real = self.cells
+        names[row] = xxhash.xxh64_intdigest(word, HASH_SEED)
+        alone[row], before[row], real[row] = self.parts[marked[:known]], self.contexts.get(word, 0.0), word != ""
         return row
 
     def _looked_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -184,9 +194,9 @@ class Comparison(dict):
             if len(self) >= REMEMBERED_WORDS - PIECE_WORDS:
                 self.forget()
             rows = np.fromiter(map(self.__getitem__, words[begin:begin + PIECE_WORDS]), int)
-            rows = rows[self.values[2, rows] > 0]
+            rows = rows[self.real[rows] > 0]
             names.append(self.names[rows])
-            values.append(self.values[:2, rows])
+            values.append(np.stack([self.alone[rows], self.before[rows]]))
         return (np.concatenate(names), np.concatenate(values, 1)) if names else (np.empty(0), np.empty((2, 0)))
 
     def features(self, text: str | None) -> list[float]:
