@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from changeflow.jobs.replication import utc
 from changeflow.operators import history as H
 from changeflow.operators import layouts as LAY
+from changeflow.operators import merges as MG
 from changeflow.operators import replicate_all as RA
 from changeflow.session import prepare, run_folder
+from changeflow.sources.changelogs import Changelog
 from changeflow.sources.applied import applied_messages, traffic
 from changeflow.sources.tables import Landing, read_messages, read_table
 from changeflow.sources.targets import TargetStore
@@ -17,6 +19,7 @@ from changeflow.streaming import replicate as ST
 
 BATCH_UNTIL, STREAM_FROM, STREAM_STOPS = "2026-03-04 00:00:00", "2026-03-05 00:00:00", "2026-03-06 00:00:00"
 RESTART_AT = "2026-03-05 00:00:00"
+COMPACTED_BEFORE = "2026-03-05 00:00:00"
 DELIVERY = ("ZLE_DELIVERY", "Optimize", True, "DELIV_NO", False, "erp", "le_delivery")
 TOO_LONG = "too_long"
 
@@ -112,3 +115,24 @@ def replicate_changing_layouts(spark: SparkSession, landing_dir: str) -> DataFra
     store = TargetStore(spark, f"{run}/warehouse")
     target = LAY.replicate_layouts(messages, layouts, store, f"{run}/quarantine")
     return store.read_current(target)
+
+
+def deferred_merges(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Merge every keyed target at each quarter hour; per table and merge, what the merge did."""
+    tables = AllTables(spark, landing_dir, "deferred_merges")
+    keyed = {name: spec for name, spec in tables.specs.items() if spec.keys}
+    MG.merge_due(tables.landing.messages, RA.table_plans_for(*tables.metadata), keyed, tables.store, tables.quarantine)
+    return MG.merge_log(tables.store)
+
+
+def compact_changelogs(spark: SparkSession, landing_dir: str, since: str = COMPACTED_BEFORE) -> DataFrame:
+    """Store every keyed target's changelog, compact it up to the first message landed from ``since`` on, and read it back."""
+    tables = AllTables(spark, landing_dir, "compact_changelogs")
+    logs = {name: Changelog(tables.store, spec) for name, spec in tables.specs.items() if spec.keys}
+    RA.apply_batch(tables.landing.messages, RA.table_plans_for(*tables.metadata), {name: log.spec for name, log in logs.items()},
+                   tables.store, tables.quarantine, write=lambda spec, changes: logs[spec.table_name].append(changes))
+    cut = tables.between(since, None).agg(F.min("batch_index")).first()[0]
+    if cut is not None:
+        RA.run_concurrently(lambda log: log.compact(cut), logs.values())
+    return H.union_all([log.read().select(F.lit(name).alias("table_name"), F.col("_batch").alias("batch_index"),
+                                          F.col("_pos").alias("record_pos"), "change_type") for name, log in logs.items()])

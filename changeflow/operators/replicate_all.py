@@ -10,6 +10,7 @@ tables and over single ones can follow each other in any order.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -30,6 +31,7 @@ from changeflow.plans.spec import TableSpec, collect_specs
 from changeflow.sources.applied import applied_messages, record_applied, unapplied
 from changeflow.sources.targets import TargetStore, read_quarantine, release, released_records, state_schema, write_quarantine
 
+Write = Callable[[TableSpec, DataFrame], object]
 OK = "ok"
 MISSING_METADATA = "missing_metadata"
 STAGED = ["table_name", "batch_index", "record_pos", "received_at", "complete", "rejected", "failures",
@@ -78,8 +80,12 @@ def typed_from_clean(changes: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def apply_records(records: DataFrame, plans: DataFrame, specs: dict[str, TableSpec], store: TargetStore,
-                  quarantine: str, merge: bool = True) -> None:
-    """Apply decoded records of any tables to their targets; rejected ones go to the quarantine."""
+                  quarantine: str, write: Write | None = None) -> None:
+    """Apply decoded records of any tables to their targets; rejected ones go to the quarantine.
+
+    ``write`` stores the accepted changes of one table; by default they are merged.
+    """
+    write = write or store.merge
     spark = records.sparkSession
     staging = f"{store.root}/_staged/{uuid.uuid4().hex}"
     stage_records(records, plans, staging)
@@ -92,10 +98,7 @@ def apply_records(records: DataFrame, plans: DataFrame, specs: dict[str, TableSp
     def write_target(spec: TableSpec) -> None:
         store.ensure_table(spec)
         changes = typed_from_clean(accepted_rows(staged, spec.table_name), spec)
-        if merge:
-            store.merge(spec, changes)
-        else:
-            store.append_changes(changes, spec)
+        write(spec, changes)
 
     # Targets are independent: their jobs are submitted concurrently and the
     # scheduler interleaves their tasks.
@@ -103,16 +106,16 @@ def apply_records(records: DataFrame, plans: DataFrame, specs: dict[str, TableSp
 
 
 def apply_batch(messages: DataFrame, plans: DataFrame, specs: dict[str, TableSpec], store: TargetStore,
-                quarantine: str, merge: bool = True) -> None:
+                quarantine: str, write: Write | None = None) -> None:
     """Apply one batch of messages of any tables to their targets.
 
     Messages applied before are left out before decoding. Each touched table
-    merges its changes with what it holds, whoever wrote that, or only appends
-    them if ``merge`` is false. A batch whose application was cut short can be
+    merges its changes with what it holds, whoever wrote that, unless ``write``
+    does something else with them. A batch whose application was cut short can be
     applied again.
     """
     fresh = unapplied(messages, store)
-    apply_records(decode_records(fresh), plans, specs, store, quarantine, merge)
+    apply_records(decode_records(fresh), plans, specs, store, quarantine, write)
     rejects = read_quarantine(messages.sparkSession, quarantine) if store.fs.complete_parts(quarantine) else None
     record_applied(fresh, rejects, store, list(specs))
 

@@ -15,7 +15,7 @@ A target table is a folder ``<root>/<dataset>/<table>`` holding:
   never holding a change twice.
 
 Writers that only append changes may run side by side. A table has one merging
-writer at a time. Nothing is deleted here: how long superseded versions and merged
+writer at a time. No table data is deleted here: how long superseded versions and merged
 parts are kept is for the storage's own retention rules.
 
 Version bookkeeping uses the Hadoop FileSystem of the session, so the same
@@ -84,6 +84,11 @@ class Storage:
         finally:
             stream.close()
 
+    def remove_folder(self, path: str) -> None:
+        """Remove a folder; only for folders that the caller has written itself."""
+        jpath, fs = self._path(path)
+        fs.delete(jpath, True)
+
     def list_names(self, path: str) -> list[str]:
         jpath, fs = self._path(path)
         if not fs.exists(jpath):

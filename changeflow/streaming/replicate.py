@@ -95,10 +95,13 @@ def replicate_all_stream(messages: DataFrame, fields: DataFrame, dictionary: Dat
     clock = MergeClock(merge_every)
     stream = stream_name(store, checkpoint)
 
+    def append(spec: TableSpec, changes: DataFrame) -> None:
+        store.append_changes(changes, spec)
+
     def apply(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        RA.apply_batch(batch, plans, specs, store, quarantine, merge=merge_every is None)
+        RA.apply_batch(batch, plans, specs, store, quarantine, write=store.merge if merge_every is None else append)
         record_traffic(batch, store, f"{stream}-{epoch}")
         if merge_every is not None and clock.due():
             RA.run_concurrently(store.merge, specs.values())
