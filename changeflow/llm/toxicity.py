@@ -42,7 +42,7 @@ DISCOUNT = 4.0  # documents; more than one, since near copies count as evidence
 LEAST_DOCUMENTS = 3  # rarer beginnings and pairs of words are left to what they back off to
 SAMPLE_PER_CLASS = 10_000  # labelled documents of each class that are read at most
 PASSAGE_WORDS = 10
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 PIECE_WORDS = 99_000  # words of one text that are looked up at once
 NEAR = 1 << 22
 EDGE = ".,;:!?\"'()[]"
@@ -74,10 +74,26 @@ def labelled_sample(labels: DataFrame, id_col: str, label_col: str, per_class: i
             known.agg(F.avg("toxic")).first()[0] or 0.0)
 
 
+def _different_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each task's texts, nearly all of them once."""
+    seen: set[str] = set()
+
+    def found() -> pa.RecordBatch:
+        words = {word.strip(EDGE) for word in seen} - {""}
+        seen.clear()
+        return pa.RecordBatch.from_arrays([pa.array(words, pa.string())], names=["word"])
+
+    for batch in batches:
+        for text in batch.column(0):
+            seen.update((text.as_py() or "").lower().split())
+            if len(seen) > REMEMBERED_WORDS:
+                yield found()
+    yield found()
+
+
 def continuations(docs: DataFrame) -> DataFrame:
     """``(part, shared)``: how many different words over all of ``docs(text)`` begin with ``part``."""
-    raw = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("raw")).distinct()  # fewer words to strip of punctuation
-    every = raw.select(F.trim("raw", F.lit(EDGE)).alias("word")).where("word <> ''").distinct()
+    every = docs.select("text").mapInArrow(_different_words, "word string").distinct()
     return every.select(F.explode(_beginnings("word")).alias("part")).groupBy("part").agg(F.count("*").alias("shared"))
 
 
