@@ -42,8 +42,9 @@ DISCOUNT = 4.0  # documents; more than one, since near copies count as evidence
 LEAST_DOCUMENTS = 3  # rarer beginnings and pairs of words are left to what they back off to
 SAMPLE_PER_CLASS = 10_000  # labelled documents of each class that are read at most
 PASSAGE_WORDS = 10
-REMEMBERED_WORDS = 600_000
-PIECE_WORDS = 99_000  # words of one text that are looked up at once
+COLLECTED_WORDS = 600_000  # different words that a task holds before it passes them on
+REMEMBERED_WORDS = 200_000  # looked-up words that each process keeps beside the models
+PIECE_WORDS = 30_000  # words of one text that are looked up at once
 NEAR = 1 << 22
 EDGE = ".,;:!?\"'()[]"
 END = "\x03"
@@ -86,7 +87,7 @@ def _different_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for text in batch.column(0):
             seen.update((text.as_py() or "").lower().split())
-            if len(seen) > REMEMBERED_WORDS:
+            if len(seen) > COLLECTED_WORDS:
                 yield found()
     yield found()
 
