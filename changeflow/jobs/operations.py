@@ -10,6 +10,7 @@ from changeflow.operators import history as H
 from changeflow.operators import layouts as LAY
 from changeflow.operators import merges as MG
 from changeflow.operators import replicate_all as RA
+from changeflow.operators.decode import spread_out
 from changeflow.session import prepare, run_folder
 from changeflow.sources.changelogs import Changelog
 from changeflow.sources.applied import applied_messages, traffic
@@ -47,7 +48,7 @@ class AllTables:
 
     def stream(self, messages: DataFrame) -> None:
         """Let ``messages`` arrive in the stream's folder and run the stream, from where it stopped, until it has taken them."""
-        messages.write.mode("append").parquet(self.inbox)
+        spread_out(messages).write.mode("append").parquet(self.inbox)
         source = read_messages(self.spark, self.inbox, streaming=True)
         ST.replicate_all_stream(source, *self.metadata, self.store, f"{self.folder}/checkpoint", self.quarantine).awaitTermination()
 

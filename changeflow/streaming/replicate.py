@@ -23,8 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 from changeflow.operators import metering as MT
 from changeflow.operators import replicate as REP
 from changeflow.operators import replicate_all as RA
+from changeflow.operators.decode import dealt_out
 from changeflow.plans.spec import TableSpec
-from changeflow.sources.applied import record_traffic
+from changeflow.sources.applied import record_traffic, unapplied
 from changeflow.sources.targets import TargetStore
 
 STALENESS = dt.timedelta(minutes=15)  # how long changes wait for the next table version by default
@@ -101,8 +102,9 @@ def replicate_all_stream(messages: DataFrame, fields: DataFrame, dictionary: Dat
     def apply(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        RA.apply_batch(batch, plans, specs, store, quarantine, write=store.merge if merge_every is None else append)
-        record_traffic(batch, store, f"{stream}-{epoch}")
+        with dealt_out(batch) as landed:
+            RA.apply_fresh(unapplied(landed, store), plans, specs, store, quarantine, write=store.merge if merge_every is None else append)
+            record_traffic(landed, store, f"{stream}-{epoch}")
         if merge_every is not None and clock.due():
             RA.run_concurrently(store.merge, specs.values())
             clock.reset()

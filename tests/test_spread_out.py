@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from changeflow.operators.annotate import annotated_records
-from changeflow.sources.tables import DICTIONARY_SCHEMA, FIELD_SCHEMA, MESSAGE_SCHEMA, SETTINGS_SCHEMA
+from changeflow.sources.tables import DICTIONARY_SCHEMA, FIELD_SCHEMA, MESSAGE_SCHEMA, SETTINGS_SCHEMA, read_messages
+from changeflow.sources.targets import TargetStore
+from changeflow.streaming import replicate as ST
 
 NOON = dt.datetime(2026, 3, 4, 12)
 
 
-def test_one_landed_file_is_shared_out(spark):
+def landed_in_one_file(spark):
+    """3000 messages of one record each, with their metadata; made up for these tests."""
     names = ["ITEM", "AMOUNT", "TABLE_NAME", "IUUC_OPERATION"]
     kinds = ["C", "I", "C", "C"]
     fields = spark.createDataFrame([("T", i, n, None, k, None, None) for i, (n, k) in enumerate(zip(names, kinds, strict=True), 1)], FIELD_SCHEMA)
@@ -18,11 +21,27 @@ def test_one_landed_file_is_shared_out(spark):
     settings = spark.createDataFrame([("T", "Optimize with NULLS", False, "", False, "d", "t")], SETTINGS_SCHEMA)
     amounts = {0: "12", 1: "", 2: "x"}
     rows = [(n, "T", "Update", f"i{n},{amounts[n % 3]},T,U\n", NOON) for n in range(3000)]
-    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1)
+    return spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1), fields, dictionary, settings
+
+
+def test_one_landed_file_is_shared_out(spark):
+    messages, *metadata = landed_in_one_file(spark)
 
-    records = annotated_records(messages, fields, dictionary, settings).select("batch_index", "clean", "rejected", "failures.reason")
+    records = annotated_records(messages, *metadata).select("batch_index", "clean", "rejected", "failures.reason")
 
     assert records.rdd.getNumPartitions() == 3
     found = {r.batch_index: (r.clean[1], r.rejected, r.reason) for r in records.collect()}
     assert len(found) == 3000
     assert [found[n] for n in range(3)] == [("12", False, []), (None, False, []), ("x", True, ["bad_number"])]
+
+
+def test_a_micro_batch_of_one_file_is_shared_out(spark, tmp_path, monkeypatch):
+    messages, *metadata = landed_in_one_file(spark)
+    messages.write.parquet(f"{tmp_path}/inbox")
+    store, tasks = TargetStore(spark, f"{tmp_path}/warehouse"), []
+    monkeypatch.setattr(ST, "record_traffic", lambda batch, *_: tasks.append(batch.rdd.getNumPartitions()))
+
+    source = read_messages(spark, f"{tmp_path}/inbox", streaming=True)
+    ST.replicate_all_stream(source, *metadata, store, f"{tmp_path}/checkpoint", f"{tmp_path}/quarantine").awaitTermination()
+
+    assert tasks == [3]
