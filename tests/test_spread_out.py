@@ -6,7 +6,7 @@ import datetime as dt
 
 from changeflow.operators.annotate import annotated_records
 from changeflow.sources.tables import DICTIONARY_SCHEMA, FIELD_SCHEMA, MESSAGE_SCHEMA, SETTINGS_SCHEMA, read_messages
-from changeflow.sources.targets import TargetStore
+from changeflow.sources.targets import TargetStore, append_changelog
 from changeflow.streaming import replicate as ST
 
 NOON = dt.datetime(2026, 3, 4, 12)
@@ -45,3 +45,12 @@ def test_a_micro_batch_of_one_file_is_shared_out(spark, tmp_path, monkeypatch):
     ST.replicate_all_stream(source, *metadata, store, f"{tmp_path}/checkpoint", f"{tmp_path}/quarantine").awaitTermination()
 
     assert tasks == [3]
+
+
+def test_changelog_partitions_are_shared_out(spark, tmp_path):
+    changes = spark.range(40).selectExpr("id AS _batch", "1 AS _pos", "'x' AS item").coalesce(1)
+    append_changelog(changes, f"{tmp_path}/log", tasks=4)
+    files = [f.name for f in tmp_path.glob("log/_batch=*/part-*.parquet")]
+    assert len(files) == 40
+    assert len({name.split("-")[1] for name in files}) > 1
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 40
