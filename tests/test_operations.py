@@ -15,6 +15,7 @@ from changeflow.operators import layouts as LAY
 from changeflow.operators import metering as MT
 from changeflow.operators import replicate as REP
 from changeflow.operators import replicate_all as RA
+from changeflow.sources import applied
 from changeflow.sources.applied import unapplied
 from changeflow.sources.tables import Landing
 from changeflow.sources.targets import TargetStore, read_quarantine
@@ -52,6 +53,17 @@ def test_single_and_all_table_runs_share_their_targets(spark, folder, replay):
     assert unapplied(tables.landing.messages, tables.store).where("table_name <> 'ZMM_MATERIAL_PL'").count() == 0
 
 
+def test_a_large_replay_leaves_only_new_messages(spark, folder, monkeypatch):
+    tables = operations.AllTables(spark, folder, "large_replay")
+    tables.load(tables.between(None, "2026-03-04 00:00:00"))
+    few = unapplied(tables.landing.messages, tables.store)
+    monkeypatch.setattr(applied, "MAX_BROADCAST_ROWS", 0)
+    many = unapplied(tables.landing.messages, tables.store)
+    assert few.count() > 0
+    assert same(few, many)
+    assert "LeftSemi" in many._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_handover_gives_the_changes_of_a_full_replay(spark, folder, replay):
     found = operations.initial_load_handover(spark, folder)
     expected = [(name, r._batch, r._pos) for name, spec in replay.specs.items()
