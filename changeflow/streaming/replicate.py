@@ -23,9 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from changeflow.operators import metering as MT
 from changeflow.operators import replicate as REP
 from changeflow.operators import replicate_all as RA
-from changeflow.operators.decode import dealt_out
+from changeflow.operators.decode import dealt_out, kept_on_disk
+from changeflow.operators.messages import message_records
 from changeflow.plans.spec import TableSpec
-from changeflow.sources.applied import record_traffic, unapplied
+from changeflow.sources.applied import record_traffic, unapplied_among
 from changeflow.sources.targets import TargetStore
 
 STALENESS = dt.timedelta(minutes=15)  # how long changes wait for the next table version by default
@@ -102,9 +103,12 @@ def replicate_all_stream(messages: DataFrame, fields: DataFrame, dictionary: Dat
     def apply(batch: DataFrame, epoch: int) -> None:
         if batch.isEmpty():
             return
-        with dealt_out(batch) as landed:
-            RA.apply_fresh(unapplied(landed, store), plans, specs, store, quarantine, write=store.merge if merge_every is None else append)
-            record_traffic(landed, store, f"{stream}-{epoch}")
+        # Bodies are read once to count their records and once to decode them; all else is told from the counts,
+        # which are dealt out anew, since they need far fewer tasks than the bodies.
+        with dealt_out(batch) as landed, kept_on_disk(message_records(landed).repartition("table_name", "batch_index")) as counted:
+            fresh = unapplied_among(counted, store)
+            RA.apply_fresh(fresh(landed), plans, specs, store, quarantine, store.merge if merge_every is None else append, fresh(counted))
+            record_traffic(landed, store, f"{stream}-{epoch}", counted)
         if merge_every is not None and clock.due():
             RA.run_concurrently(store.merge, specs.values())
             clock.reset()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from changeflow.operators import messages as M
 from changeflow.operators.annotate import annotated_records
 from changeflow.sources.tables import DICTIONARY_SCHEMA, FIELD_SCHEMA, MESSAGE_SCHEMA, SETTINGS_SCHEMA, read_messages
 from changeflow.sources.targets import TargetStore, append_changelog
@@ -54,3 +55,15 @@ def test_changelog_partitions_are_shared_out(spark, tmp_path):
     assert len(files) == 40
     assert len({name.split("-")[1] for name in files}) > 1
     assert spark.read.parquet(f"{tmp_path}/log").count() == 40
+
+
+def test_a_micro_batch_is_counted_once(spark, tmp_path, monkeypatch):
+    messages, *metadata = landed_in_one_file(spark)
+    messages.write.parquet(f"{tmp_path}/inbox")
+    count, counted = M.CSV.count_records, []
+    monkeypatch.setattr(M.CSV, "count_records", lambda body: counted.append(body) or count(body))
+
+    source = read_messages(spark, f"{tmp_path}/inbox", streaming=True)
+    ST.replicate_all_stream(source, *metadata, TargetStore(spark, f"{tmp_path}/warehouse"), f"{tmp_path}/checkpoint", f"{tmp_path}/quarantine").awaitTermination()
+
+    assert len(counted) == 1
