@@ -54,3 +54,8 @@ def test_encode_round_trip(spark):
     line = df.select(CSV.encode_record([F.col(f"c{i}") for i in range(len(values))]).alias("l")).first()["l"]
     back = decode(spark, [line + "\n"])
     assert back == [(1, 1, [v if v is not None else "" for v in values])]
+
+
+def test_records_with_and_without_quotes_split_alike(spark):
+    assert decode(spark, [',a,, b ,\n,"a",, b ,\n,\n"",\n']) == [
+        (1, 1, ["", "a", "", " b ", ""]), (1, 2, ["", "a", "", " b ", ""]), (1, 3, ["", ""]), (1, 4, ["", ""])]

@@ -118,3 +118,9 @@ def test_date_validity(spark, text, valid):
                                         ("1.0", False), ("n/a", False)])
 def test_integer_fits(spark, text, fits):
     assert one(spark, TY.integer_fits("v"), text) is fits
+
+
+@pytest.mark.parametrize(("text", "short"), [("123.45", True), ("-99", True), ("123", True), ("1234", False), ("0001", False), ("1.234", False), ("1.230", False)])
+def test_short_decimals_fit_whatever_their_digits(spark, text, short):
+    assert one(spark, TY.short_decimal("v", "5", "2"), text) is short
+    assert not short or one(spark, TY.decimal_fits("v", "5", "2"), text)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from changeflow.operators import messages as M
+from changeflow.operators import profiles as P
 from changeflow.operators.annotate import annotated_records
 from changeflow.sources.tables import DICTIONARY_SCHEMA, FIELD_SCHEMA, MESSAGE_SCHEMA, SETTINGS_SCHEMA, read_messages
 from changeflow.sources.targets import TargetStore, append_changelog
@@ -67,3 +68,14 @@ def test_a_micro_batch_is_counted_once(spark, tmp_path, monkeypatch):
     ST.replicate_all_stream(source, *metadata, TargetStore(spark, f"{tmp_path}/warehouse"), f"{tmp_path}/checkpoint", f"{tmp_path}/quarantine").awaitTermination()
 
     assert len(counted) == 1
+
+
+def test_only_batches_that_landed_again_are_searched_for_copies(spark, monkeypatch):
+    messages, *metadata = landed_in_one_file(spark)
+    once, searched = P.once_per_record, []
+    monkeypatch.setattr(P, "once_per_record", lambda records: searched.append(records.count()) or once(records))
+
+    profile = P.placeholder_profile(messages.unionByName(messages.where("batch_index = 1")), *metadata)
+
+    assert {tuple(r) for r in profile.where("column_name = 'AMOUNT'").collect()} == {("T", "AMOUNT", 3000, 1000, 0, 1000)}
+    assert searched == [2]
