@@ -59,3 +59,11 @@ def test_encode_round_trip(spark):
 def test_records_with_and_without_quotes_split_alike(spark):
     assert decode(spark, [',a,, b ,\n,"a",, b ,\n,\n"",\n']) == [
         (1, 1, ["", "a", "", " b ", ""]), (1, 2, ["", "a", "", " b ", ""]), (1, 3, ["", ""]), (1, 4, ["", ""])]
+
+
+def test_bodies_with_and_without_quotes_split_alike(spark):
+    records = [(1, 1, ["a", "b"]), (1, 2, [" "]), (1, 3, ["c", ""])]
+    plain = "\n\na,b\n \n\nc,"
+    assert decode(spark, [plain]) == records
+    assert decode(spark, [plain.replace("a", '"a"')]) == records
+    assert decode(spark, [plain.replace("\n", "\r\n")]) == records

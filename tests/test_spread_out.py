@@ -6,7 +6,9 @@ import datetime as dt
 
 from changeflow.operators import messages as M
 from changeflow.operators import profiles as P
-from changeflow.operators.annotate import annotated_records
+from changeflow.operators import replicate_all as RA
+from changeflow.operators.annotate import annotate, annotated_records, checked_records
+from changeflow.operators.decode import decode_records
 from changeflow.sources.tables import DICTIONARY_SCHEMA, FIELD_SCHEMA, MESSAGE_SCHEMA, SETTINGS_SCHEMA, read_messages
 from changeflow.sources.targets import TargetStore, append_changelog
 from changeflow.streaming import replicate as ST
@@ -79,3 +81,30 @@ def test_only_batches_that_landed_again_are_searched_for_copies(spark, monkeypat
 
     assert {tuple(r) for r in profile.where("column_name = 'AMOUNT'").collect()} == {("T", "AMOUNT", 3000, 1000, 0, 1000)}
     assert searched == [2]
+
+
+def test_failures_are_only_worked_out_for_rejected_records(spark, tmp_path, monkeypatch):
+    messages, *metadata = landed_in_one_file(spark)
+    described = []
+    monkeypatch.setattr(RA.A, "annotate", lambda records, plans: described.append(records.count()) or annotate(records, plans))
+
+    store = TargetStore(spark, f"{tmp_path}/warehouse")
+    report = RA.replicate_all(messages, *metadata, store, f"{tmp_path}/quarantine").first()
+
+    assert described == [1000]
+    assert (report.accepted_changes, report.rejected_records, report.live_rows) == (2000, 1000, 2000)
+    stored = RA.read_quarantine(spark, f"{tmp_path}/quarantine", whole=True).where("batch_index = 2").first()
+    assert (stored.column_name, stored.reason, stored.raw_value, stored.record) == ("AMOUNT", "bad_number", "x", "i2,x,T,U")
+
+
+def test_checked_records_agree_with_annotated_ones(spark):
+    messages, *metadata = landed_in_one_file(spark)
+    # Made up for this test: too many fields, a text that is too long, and a delete.
+    odd = spark.createDataFrame([(3000, "T", "Update", "a,1,T,U,more\nabcdef,1,T,U\na,1,T,D\n", NOON)], MESSAGE_SCHEMA)
+    records, plans = decode_records(messages.limit(3).unionByName(odd)), RA.table_plans_for(*metadata)
+    shown = ["batch_index", "record_pos", "clean", "rejected", "change_type"]
+
+    found = checked_records(records, plans).select(*shown).orderBy(*shown[:2]).collect()
+
+    assert found == annotate(records, plans).select(*shown).orderBy(*shown[:2]).collect()
+    assert [r.rejected for r in found] == [False, False, True, True, True, False]
